@@ -9,6 +9,7 @@ from heatcube.grid import DEFAULT_GRID, YEARLY_GRID, Grid
 from heatcube.operators import cube, gistar
 from heatcube.operators.ingest import ingest_trips, parse_trips
 from heatcube.sources.tables import read_trips
+from heatcube.plans import sql_parts as _sql
 
 RANKED_COLUMNS = ("rank", "x", "y", "z", "g_score")
 
@@ -134,3 +135,96 @@ def approx_cell_count_quantiles(
         .select(F.get(probs, F.col("i")).alias("p"), F.col("v").cast("long").alias("pickup_count"))
         .filter(F.col("pickup_count").isNotNull())
     )
+
+
+# SQL statements of what these jobs return, for checking them against DuckDB.
+
+_G = DEFAULT_GRID
+
+CELL_COUNTS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G)) + """
+SELECT x, y, z, CAST(pickup_count AS BIGINT) AS pickup_count FROM counts"""
+
+CELL_NEIGHBOR_WEIGHTS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G)) + f"""
+SELECT x, y, z, {_sql.weight_sql(_G)} AS neighbor_count FROM counts"""
+
+NEIGHBORHOOD_SUMS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G), _sql.scored_ctes(_G)) + """
+SELECT x, y, z, neighbor_sum FROM sums"""
+
+GRID_MOMENTS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G)) + f"""
+SELECT total, total_sq, CAST({_G.num_cells} AS BIGINT) AS num_cells, total / {_G.num_cells} AS mean,
+       sqrt(greatest(total_sq / {_G.num_cells} - (total / {_G.num_cells}) * (total / {_G.num_cells}), 0)) AS std
+FROM (SELECT CAST(coalesce(sum(pickup_count), 0) AS BIGINT) AS total,
+             CAST(coalesce(sum(pickup_count * pickup_count), 0) AS BIGINT) AS total_sq FROM counts)"""
+
+GI_STAR_SCORES_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G), _sql.scored_ctes(_G)) + f"""
+SELECT CAST({_sql.ranked_sql()} AS BIGINT) AS rank, x, y, z, CAST(pickup_count AS BIGINT) AS pickup_count,
+       neighbor_sum, neighbor_count, g_score
+FROM scored"""
+
+HOT_CELLS_SQL = _sql.hot_cells_sql(_G)
+
+HOT_CELLS_PUBLISHED_WEIGHTS_SQL = _sql.hot_cells_sql(_G, include_self=True)
+
+HOT_CELLS_YEARLY_SQL = _sql.hot_cells_sql(YEARLY_GRID)
+
+FULL_GRID_SCORES_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS, _sql.counts_cte(_G)) + f""",
+grid_cells AS (
+  SELECT x, y, z FROM range({_G.x_min}, {_G.x_max + 1}) a(x), range({_G.y_min}, {_G.y_max + 1}) b(y),
+                      range({_G.z_min}, {_G.z_max + 1}) c(z)
+),
+filled AS (
+  SELECT CAST(g.x AS INTEGER) AS x, CAST(g.y AS INTEGER) AS y, CAST(g.z AS INTEGER) AS z,
+         CAST(coalesce(c.pickup_count, 0) AS BIGINT) AS pickup_count
+  FROM grid_cells g LEFT JOIN counts c ON g.x = c.x AND g.y = c.y AND g.z = c.z
+),
+moments AS (
+  SELECT CAST(sum(pickup_count) AS DOUBLE) / {_G.num_cells} AS mean,
+         sqrt(greatest(CAST(sum(pickup_count * pickup_count) AS DOUBLE) / {_G.num_cells}
+                       - (CAST(sum(pickup_count) AS DOUBLE) / {_G.num_cells}) ^ 2, 0)) AS std
+  FROM counts
+),
+sums AS (
+  SELECT a.x, a.y, a.z, a.pickup_count, CAST(sum(b.pickup_count) AS BIGINT) AS neighbor_sum
+  FROM filled a JOIN filled b
+    ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.z BETWEEN a.z - 1 AND a.z + 1
+  GROUP BY ALL
+)
+SELECT x, y, z, pickup_count, neighbor_sum, {_sql.weight_sql(_G)} AS neighbor_count,
+       {_sql.score_sql('neighbor_sum', _sql.weight_sql(_G), str(_G.num_cells), 'm.mean', 'm.std')} AS g_score
+FROM sums JOIN moments m ON TRUE"""
+
+HOT_CELLS_BY_MONTH_SQL = _sql.with_ctes(
+    _sql.PARSED_TRIPS,
+    """
+pickups AS (SELECT strftime(ts, '%Y-%m') AS month, ts, lon, lat FROM parsed_trips WHERE point_ok AND time_ok)""",
+    _sql.counts_cte(_G, keys="month"),
+    _sql.scored_ctes(_G, keys="month"),
+) + f"""
+SELECT month, CAST(rank AS INTEGER) AS rank, x, y, z, g_score
+FROM (SELECT *, {_sql.ranked_sql('month')} AS rank FROM scored) WHERE rank <= 50"""
+
+HOT_CELL_PERSISTENCE_SQL = f"""
+SELECT x, y, z, CAST(count(*) AS INTEGER) AS months, CAST(min(rank) AS INTEGER) AS best_rank,
+       min(month) AS first_month, max(month) AS last_month
+FROM ({HOT_CELLS_BY_MONTH_SQL}) GROUP BY x, y, z"""
+
+TRIP_CELLS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS) + f"""
+SELECT trip_id, received_at, x, y, z, day_of_year_31,
+       coalesce(x BETWEEN {_G.x_min} AND {_G.x_max} AND y BETWEEN {_G.y_min} AND {_G.y_max}
+                AND z BETWEEN {_G.z_min} AND {_G.z_max}, false) AS in_grid
+FROM (SELECT trip_id, received_at, {_sql.cell_sql('lon')} AS x, {_sql.cell_sql('lat')} AS y,
+             CAST(day(ts) AS INTEGER) AS z, CAST(31 * (month(ts) - 1) + day(ts) AS INTEGER) AS day_of_year_31
+      FROM pickups)"""
+
+GRID_COVERAGE_SQL = _sql.with_ctes(_sql.PARSED_TRIPS) + f""",
+fates AS (
+  SELECT CASE WHEN NOT point_ok THEN 'bad_point' WHEN NOT time_ok THEN 'bad_time'
+              WHEN coalesce({_sql.cell_sql('lon')} BETWEEN {_G.x_min} AND {_G.x_max}
+                   AND {_sql.cell_sql('lat')} BETWEEN {_G.y_min} AND {_G.y_max}
+                   AND day(ts) BETWEEN {_G.z_min} AND {_G.z_max}, false) THEN 'in_grid'
+              ELSE 'outside_grid' END AS fate
+  FROM parsed_trips
+)
+SELECT f.fate, CAST(count(t.fate) AS BIGINT) AS trip_rows
+FROM (VALUES ('bad_point'), ('bad_time'), ('in_grid'), ('outside_grid')) f(fate)
+LEFT JOIN fates t ON t.fate = f.fate GROUP BY f.fate"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heatcube.operators import feed as feed_ops
 from heatcube.plans.cells import typed_pickups
 from heatcube.sources.tables import TRIPS_SCHEMA, new_run_dir, read_trips
+from heatcube.plans import sql_parts as _sql
 
 LOG_SCHEMA = "version BIGINT, batch_id STRING, path STRING"
 
@@ -78,3 +79,32 @@ def trip_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.late_arrival_counts(typed_pickups(spark, tables_dir))
+
+
+# SQL statements of what these jobs return, for checking them against DuckDB.
+
+UPSERT_TRIPS_SQL = """
+SELECT trip_id, vendor_code, pickup_time, dropoff_time, passenger_count, trip_distance, pickup_point,
+       dropoff_point, payment_type, fare_amount, total_amount, received_at
+FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in feed_ops.PAYLOAD_COLUMNS
+)
+
+TRIP_REPEATS_SQL = f"""
+WITH per_trip AS (
+  SELECT trip_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT received_at) AS BIGINT) AS versions,
+         min(received_at) AS first_received_at, max(received_at) AS last_received_at
+  FROM trips GROUP BY trip_id HAVING count(*) > 1
+),
+firsts AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at) = 1),
+lasts AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1)
+SELECT t.*, list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed
+FROM per_trip t JOIN firsts f ON f.trip_id = t.trip_id JOIN lasts l ON l.trip_id = t.trip_id"""
+
+LATE_ARRIVAL_COUNTS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS) + f"""
+SELECT CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trip_rows,
+       CAST(count(*) FILTER (WHERE date_diff('microsecond', ts, received_at) > {_sql.LATE_MICROS}) AS BIGINT) AS late_rows,
+       CAST(max(floor(date_diff('microsecond', ts, received_at) / 1000000.0)) AS BIGINT) AS max_delay_seconds
+FROM pickups GROUP BY ALL"""

@@ -17,6 +17,7 @@ from heatcube.operators import gistar
 from heatcube.operators.containment import bin_zones, join_points_to_zones
 from heatcube.plans.cells import RANKED_COLUMNS, typed_pickups
 from heatcube.sources.tables import read_study_grids
+from heatcube.plans import sql_parts as _sql
 
 
 def grid_cell_counts(pickups: DataFrame, grids: DataFrame) -> DataFrame:
@@ -56,3 +57,42 @@ def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     counts = grid_cell_counts(typed_pickups(spark, tables_dir), grids)
     scored = gistar.score_cells(counts, keys=("grid_id",))
     return gistar.top_cells(scored, k, keys=("grid_id",)).select("grid_id", *RANKED_COLUMNS)
+
+
+# SQL statement of what the job returns, for checking it against DuckDB.
+
+HOT_CELLS_PER_GRID_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS) + f""",
+cells AS (
+  SELECT g.grid_id, g.x_min, g.x_max, g.y_min, g.y_max, g.z_min, g.z_max, c.x, c.y,
+         CASE WHEN g.z_axis = 'day_of_year' THEN c.doy ELSE c.dom END AS z
+  FROM (SELECT {_sql.cell_sql('lon')} AS x, {_sql.cell_sql('lat')} AS y, CAST(day(ts) AS INTEGER) AS dom,
+               CAST(31 * (month(ts) - 1) + day(ts) AS INTEGER) AS doy FROM pickups) c
+  JOIN study_grids g ON c.x BETWEEN g.x_min AND g.x_max AND c.y BETWEEN g.y_min AND g.y_max
+),
+counts AS (
+  SELECT grid_id, x_min, x_max, y_min, y_max, z_min, z_max, x, y, z, count(*) AS pickup_count
+  FROM cells WHERE z BETWEEN z_min AND z_max GROUP BY ALL
+),
+moments AS (
+  SELECT grid_id, n, CAST(tot AS DOUBLE) / n AS mean,
+         sqrt(greatest(CAST(tot_sq AS DOUBLE) / n - (CAST(tot AS DOUBLE) / n) ^ 2, 0)) AS std
+  FROM (SELECT grid_id, sum(pickup_count) AS tot, sum(pickup_count * pickup_count) AS tot_sq,
+               CAST(max(x_max) - max(x_min) + 1 AS BIGINT) * (max(y_max) - max(y_min) + 1) * (max(z_max) - max(z_min) + 1) AS n
+        FROM counts GROUP BY grid_id)
+),
+sums AS (
+  SELECT a.grid_id, a.x_min, a.x_max, a.y_min, a.y_max, a.z_min, a.z_max, a.x, a.y, a.z,
+         CAST(sum(b.pickup_count) AS BIGINT) AS s
+  FROM counts a JOIN counts b ON a.grid_id = b.grid_id
+    AND b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.z BETWEEN a.z - 1 AND a.z + 1
+  GROUP BY ALL
+),
+scored AS (
+  SELECT s.grid_id, s.x, s.y, s.z,
+         {_sql.score_sql('s.s', 'w', 'm.n', 'm.mean', 'm.std')} AS g_score
+  FROM (SELECT *, (least(x + 1, x_max) - greatest(x - 1, x_min) + 1) * (least(y + 1, y_max) - greatest(y - 1, y_min) + 1)
+                  * (least(z + 1, z_max) - greatest(z - 1, z_min) + 1) - 1 AS w FROM sums) s
+  JOIN moments m ON s.grid_id = m.grid_id
+)
+SELECT grid_id, CAST(rank AS INTEGER) AS rank, x, y, z, g_score
+FROM (SELECT *, {_sql.ranked_sql('grid_id')} AS rank FROM scored) WHERE rank <= 50"""

@@ -141,3 +141,32 @@ def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all report command lines over the folder's tables into a fresh output area."""
     output_root = new_run_dir(spark, "reports")
     return run_planned(spark, plan_report_runs(spark, tables_dir), tables_dir, output_root)
+
+
+# SQL statement of the run plan, for checking it against DuckDB.
+
+PLAN_REPORT_RUNS_SQL = """
+WITH tokens AS (
+  SELECT request_id, arg_pos, token, contains(lower(token), 'analysis') AS is_name,
+         sum(CASE WHEN contains(lower(token), 'analysis') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY request_id ORDER BY arg_pos) AS segment
+  FROM report_requests WHERE arg_pos > 0
+),
+segments AS (
+  SELECT request_id, CAST(segment - 1 AS INTEGER) AS output_index,
+         arg_min(token, arg_pos) AS analysis,
+         coalesce(list(token ORDER BY arg_pos) FILTER (WHERE NOT is_name), []) AS arguments
+  FROM tokens WHERE segment > 0 GROUP BY request_id, segment
+),
+statused AS (
+  SELECT s.*, p.token || CAST(s.output_index AS VARCHAR) AS output_path,
+         CASE WHEN lower(analysis) = 'hotzoneanalysis' AND len(arguments) = 2 THEN 'run'
+              WHEN lower(analysis) = 'hotcellanalysis' AND len(arguments) = 1 THEN 'run'
+              WHEN lower(analysis) IN ('hotzoneanalysis', 'hotcellanalysis') THEN 'bad_arguments'
+              ELSE 'unknown' END AS raw_status
+  FROM segments s LEFT JOIN report_requests p ON p.request_id = s.request_id AND p.arg_pos = 0
+)
+SELECT request_id, output_index, analysis, arguments, output_path,
+       CASE WHEN output_index > min(CASE WHEN raw_status = 'bad_arguments' THEN output_index END)
+                                OVER (PARTITION BY request_id) THEN 'not_run' ELSE raw_status END AS status
+FROM statused"""

@@ -12,6 +12,7 @@ from heatcube.operators.ingest import ingest_zones, parse_points, valid_points
 from heatcube.plans.cells import typed_pickups
 from heatcube.functions.parsing import with_rectangle
 from heatcube.sources.tables import read_trips, read_zones
+from heatcube.plans import sql_parts as _sql
 
 
 def typed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +88,71 @@ def trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_versions(read_trips(spark, tables_dir, ("trip_id", "received_at", "pickup_point")))
     points = parse_points(latest).filter("point_ok").select("trip_id", "lon", "lat")
     return zone_ops.trip_zone_ids(points, typed_zones(spark, tables_dir))
+
+
+# SQL statements of what these jobs return, for checking them against DuckDB.
+
+_BASE = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.POINTS, _sql.PARSED_ZONES)
+
+ZONE_PAIRS = f"""{_BASE},
+pairs AS (
+  SELECT z.zone_id, z.rectangle, p.trip_id, p.lon, p.lat, p.ts, p.time_ok
+  FROM points p JOIN good_zones z ON {_sql.INSIDE}
+)"""
+
+HOT_ZONES_SQL = ZONE_PAIRS + """
+SELECT rectangle, CAST(count(*) AS BIGINT) AS count FROM pairs GROUP BY rectangle ORDER BY rectangle"""
+
+ZONE_POINT_PAIRS_SQL = ZONE_PAIRS + """
+SELECT zone_id, rectangle, trip_id, lon, lat FROM pairs"""
+
+POINTS_IN_RECTANGLE_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.POINTS) + """
+SELECT trip_id, received_at, lon, lat FROM points
+WHERE lon BETWEEN -74.00 AND -73.98 AND lat BETWEEN 40.75 AND 40.76"""
+
+ZONE_COUNTS_ALL_SQL = ZONE_PAIRS + """
+SELECT l.rectangle, l.zone_lines, CAST(coalesce(c.count, 0) AS BIGINT) AS count
+FROM (SELECT rectangle, CAST(count(*) AS BIGINT) AS zone_lines FROM good_zones GROUP BY rectangle) l
+LEFT JOIN (SELECT rectangle, count(*) AS count FROM pairs GROUP BY rectangle) c ON l.rectangle = c.rectangle"""
+
+ZONE_DAILY_COUNTS_SQL = ZONE_PAIRS + """
+SELECT rectangle, CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS count
+FROM pairs WHERE time_ok GROUP BY ALL"""
+
+ZONE_HOURLY_PROFILE_SQL = ZONE_PAIRS + """
+SELECT rectangle, hour, count, count / sum(count) OVER (PARTITION BY rectangle) AS share
+FROM (SELECT rectangle, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS count
+      FROM pairs WHERE time_ok GROUP BY ALL)"""
+
+TOP_ZONES_SQL = ZONE_PAIRS + """
+SELECT CAST(rank AS INTEGER) AS rank, rectangle, count FROM (
+  SELECT rectangle, count, row_number() OVER (ORDER BY count DESC, rectangle) AS rank
+  FROM (SELECT rectangle, CAST(count(*) AS BIGINT) AS count FROM pairs GROUP BY rectangle)
+) WHERE rank <= 20"""
+
+ZONE_COVERAGE_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PARSED_ZONES) + f"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE NOT point_ok) AS BIGINT) AS bad_points,
+       CAST(count(*) FILTER (WHERE point_ok AND inside) AS BIGINT) AS in_some_zone,
+       CAST(count(*) FILTER (WHERE point_ok AND NOT inside) AS BIGINT) AS in_no_zone
+FROM (SELECT p.point_ok, EXISTS (SELECT 1 FROM good_zones z WHERE {_sql.INSIDE}) AS inside FROM parsed_trips p)"""
+
+ZONE_DISTINCT_TRIPS_SQL = ZONE_PAIRS + """
+SELECT rectangle, CAST(count(DISTINCT trip_id) AS BIGINT) AS trips FROM pairs GROUP BY rectangle"""
+
+BOX_COUNTS_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.POINTS, _sql.PARSED_ZONES) + f""",
+boxes AS (SELECT min_x, min_y, max_x, max_y, CAST(count(*) AS BIGINT) AS zone_lines FROM good_zones GROUP BY ALL)
+SELECT z.min_x, z.min_y, z.max_x, z.max_y, z.zone_lines, CAST(count(*) AS BIGINT) AS count
+FROM points p JOIN boxes z ON {_sql.INSIDE} GROUP BY ALL"""
+
+APPROX_ZONE_DISTINCT_POINTS_EXACT_SQL = ZONE_PAIRS + """
+SELECT rectangle, CAST(count(DISTINCT (lon + 0.0, lat + 0.0)) AS BIGINT) AS exact_points FROM pairs GROUP BY rectangle"""
+
+TRIP_ZONES_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PARSED_ZONES) + f""",
+latest AS (
+  SELECT * FROM parsed_trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1
+)
+SELECT p.trip_id, p.lon, p.lat,
+       coalesce(list_sort(list_distinct(list(z.zone_id) FILTER (WHERE z.zone_id IS NOT NULL))), []) AS zone_ids
+FROM latest p LEFT JOIN good_zones z ON {_sql.INSIDE}
+WHERE p.point_ok GROUP BY p.trip_id, p.lon, p.lat"""

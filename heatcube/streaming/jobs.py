@@ -25,6 +25,8 @@ from heatcube.operators.containment import bin_zones, join_points_to_zones
 from heatcube.operators.feed import is_late
 from heatcube.operators.ingest import ingest_zones, parse_trips
 from heatcube.sources.tables import TRIPS_SCHEMA, glob_for_file, new_run_dir, read_zones, table_path
+from heatcube.plans import sql_parts as _sql
+from heatcube.plans.zones import ZONE_PAIRS
 
 # Arrival-time slack before a window of the daily counts is closed; the feed
 # arrives in received_at order, so this only absorbs ties between batches.
@@ -230,3 +232,17 @@ def late_tallies(spark: SparkSession, changelog_path: str) -> DataFrame:
     totals = settled(spark.read.parquet(changelog_path))
     return totals.filter(F.col("kind") == "late").select("pickup_date", F.col("count").alias("late_rows"))
 
+
+
+# SQL statements of what the streams hold once the whole feed is consumed.
+
+STREAM_ZONE_COUNTS_SQL = ZONE_PAIRS + """
+SELECT rectangle, CAST(count(*) AS BIGINT) AS count FROM pairs GROUP BY rectangle"""
+
+STREAM_DAILY_ZONE_COUNTS_SQL = ZONE_PAIRS.replace(
+    "SELECT z.zone_id, z.rectangle, p.trip_id, p.lon, p.lat, p.ts, p.time_ok",
+    "SELECT z.zone_id, z.rectangle, p.trip_id, p.lon, p.lat, p.ts, p.time_ok, p.received_at",
+) + f"""
+SELECT rectangle, CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS count
+FROM pairs WHERE time_ok AND date_diff('microsecond', ts, received_at) <= {_sql.LATE_MICROS}
+GROUP BY ALL"""
