@@ -57,10 +57,14 @@ def _bin_size(level: int, base_bin: float) -> float | None:
 
 
 def _bins_at(level: int, base_bin: float) -> Column:
+    # In doubles: bins of absurd coordinates saturate, and their difference
+    # must not overflow.
     size = _bin_size(level, base_bin)
-    nx = _bin(F.col("max_x"), size) - _bin(F.col("min_x"), size) + 1
-    ny = _bin(F.col("max_y"), size) - _bin(F.col("min_y"), size) + 1
-    return nx.cast("double") * ny.cast("double")
+
+    def span(lo: str, hi: str) -> Column:
+        return _bin(F.col(hi), size).cast("double") - _bin(F.col(lo), size).cast("double") + 1
+
+    return span("min_x", "max_x") * span("min_y", "max_y")
 
 
 def bin_zones(
