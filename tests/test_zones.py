@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from heatcube.operators import zones as zone_ops
 from heatcube.operators.containment import bin_zones, join_points_to_zones, points_outside_zones
@@ -94,4 +93,3 @@ def test_counts_include_repeats(spark):
     points = points_df(spark, ["(1,1)"] * 5).select("lon", "lat")
     zones = zones_df(spark, ["0,0,2,2", "0,0,2,2"])
     assert zone_ops.zone_counts_all(points, zones).select("zone_lines", "count").first() == (2, 10)
-    assert F is not None
