@@ -20,8 +20,9 @@ a null score, ranked last.
 Plan shape: the neighbourhood sum is an offset aggregation -- each occupied
 cell sends its count to its 27 block positions and a grouped sum collects them
 -- so it costs 27 rows per occupied cell and one shuffle instead of a band
-self-join.  The per-cube moments are one grouped aggregate whose result (one
-row per cube) is broadcast back.
+self-join.  The same aggregation returns each cell's own count, and the
+per-cube moments are window sums over the cube's occupied cells, so the cube
+(and the feed beneath it) is computed once.
 """
 
 from __future__ import annotations
@@ -92,29 +93,40 @@ def grid_moments(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def neighborhood_sums(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per occupied cell: ``keys..., x, y, z, pickup_count, neighbor_sum``.
+def _offsets() -> Column:
+    return F.array(
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS]
+    )
 
-    Each occupied cell sends its count to the 27 cells of its block; a grouped
-    sum collects them.  Targets that did not receive their own (0, 0, 0)
-    offset are empty cells and are dropped, so only occupied cells get a row.
-    Partial aggregation runs before the shuffle.
-    """
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
-    spread = counts.select(*keys, "x", "y", "z", "pickup_count", F.explode(offsets).alias("o")).select(
-        *keys,
+
+def _spread(counts: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Each cell's count sent to the 27 positions of its block, flagged at its own."""
+    return counts.select(*carry, "x", "y", "z", "pickup_count", F.explode(_offsets()).alias("o")).select(
+        *carry,
         (F.col("x") + F.col("o.dx")).alias("x"),
         (F.col("y") + F.col("o.dy")).alias("y"),
         (F.col("z") + F.col("o.dz")).alias("z"),
         F.col("pickup_count"),
         ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("is_self"),
     )
-    sums = spread.groupBy(*keys, "x", "y", "z").agg(
+
+
+def neighborhood_sums(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per occupied cell: ``keys..., [bounds...], x, y, z, pickup_count, neighbor_sum``.
+
+    Each occupied cell sends its count to the 27 cells of its block; a grouped
+    sum collects them.  Targets that did not receive their own (0, 0, 0)
+    offset are empty cells and are dropped, so only occupied cells get a row.
+    Partial aggregation runs before the shuffle.  Bound columns, when present,
+    ride along (they are constant per cube, so they add no groups).
+    """
+    carry = tuple(keys) + tuple(c for c in BOUND_COLUMNS if c in counts.columns)
+    sums = _spread(counts, carry).groupBy(*carry, "x", "y", "z").agg(
         F.sum("pickup_count").alias("neighbor_sum"),
         F.sum(F.when(F.col("is_self"), F.col("pickup_count"))).alias("own"),
     )
     return sums.filter(F.col("own").isNotNull()).select(
-        *keys, "x", "y", "z", F.col("own").alias("pickup_count"), "neighbor_sum"
+        *carry, "x", "y", "z", F.col("own").alias("pickup_count"), "neighbor_sum"
     )
 
 
@@ -126,28 +138,33 @@ def gi_score(s: Column, w: Column, n: Column, mean: Column, std: Column) -> Colu
     return F.try_divide(s.cast("double") - mean * w_d, divisor)
 
 
-def _join_moments(scored: DataFrame, moments: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    # One row per cube: tiny and bounded by the number of cubes, so broadcast.
-    if keys:
-        return scored.join(F.broadcast(moments), list(keys), "inner")
-    return (
-        scored.withColumn("_cube", F.lit(0))
-        .join(F.broadcast(moments.withColumn("_cube", F.lit(0))), "_cube", "inner")
-        .drop("_cube")
-    )
-
-
 def score_cells(counts: DataFrame, keys: tuple[str, ...] = (), weights: str = EXCLUDE_SELF) -> DataFrame:
     """Score every occupied cell.
 
     ``counts``: ``keys..., x_min .. z_max, x, y, z, pickup_count``.  Returns
     ``keys..., x, y, z, pickup_count, neighbor_sum, neighbor_count, g_score``.
+
+    The cube is read once: the neighbourhood aggregation also returns each
+    cell's own count, and the moments are window sums over each cube's
+    occupied cells (one window partition per cube, holding at most the grid's
+    cell count of rows).
     """
-    moments = grid_moments(counts, keys).select(*keys, *BOUND_COLUMNS, "num_cells", "mean", "std")
-    sums = neighborhood_sums(counts, keys)
-    joined = _join_moments(sums, moments, keys)
-    w = neighbor_weight(weights)
-    return joined.withColumn("neighbor_count", w).select(
+    return score_sums(neighborhood_sums(counts, keys), keys, weights)
+
+
+def score_sums(sums: DataFrame, keys: tuple[str, ...] = (), weights: str = EXCLUDE_SELF) -> DataFrame:
+    """Score cells that already carry ``pickup_count``, ``neighbor_sum`` and bounds."""
+    cube_window = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    c = F.col("pickup_count")
+    n = _num_cells()
+    total = F.sum(c).over(cube_window).cast("double")
+    total_sq = F.sum(c * c).over(cube_window).cast("double")
+    with_moments = sums.withColumns({"num_cells": n, "_total": total, "_total_sq": total_sq}).withColumn(
+        "mean", F.col("_total") / F.col("num_cells").cast("double")
+    )
+    variance = F.col("_total_sq") / F.col("num_cells").cast("double") - F.col("mean") * F.col("mean")
+    joined = with_moments.withColumn("std", F.sqrt(F.greatest(variance, F.lit(0.0))))
+    return joined.withColumn("neighbor_count", neighbor_weight(weights)).select(
         *keys,
         "x",
         "y",
@@ -204,45 +221,26 @@ def all_grid_cells(spark, grid: Grid) -> DataFrame:
 def score_full_grid(spark, counts: DataFrame, grid: Grid = DEFAULT_GRID, weights: str = EXCLUDE_SELF) -> DataFrame:
     """Score every cell of ``grid``, empty ones included.
 
-    ``counts``: occupied cells ``x, y, z, pickup_count``.  Each occupied cell
-    spreads its count to the block positions inside the grid; every grid cell
-    then gathers its sum (zero when nothing reached it).
+    ``counts``: occupied cells ``x, y, z, pickup_count``, read once.  Each
+    occupied cell spreads its count to the block positions inside the grid
+    (its own position flagged), and every grid cell gathers its sum and own
+    count, zero when nothing reached it.  The moments are a window over the
+    grid's cells.
     """
-    bounded = with_bounds(counts, grid)
-    moments = grid_moments(bounded).select("num_cells", "mean", "std")
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
-    spread = counts.select("x", "y", "z", "pickup_count", F.explode(offsets).alias("o")).select(
-        (F.col("x") + F.col("o.dx")).alias("x"),
-        (F.col("y") + F.col("o.dy")).alias("y"),
-        (F.col("z") + F.col("o.dz")).alias("z"),
-        "pickup_count",
-    )
     inside = (
         F.col("x").between(grid.x_min, grid.x_max)
         & F.col("y").between(grid.y_min, grid.y_max)
         & F.col("z").between(grid.z_min, grid.z_max)
     )
-    sums = spread.filter(inside).groupBy("x", "y", "z").agg(F.sum("pickup_count").alias("neighbor_sum"))
-    cells = (
-        all_grid_cells(spark, grid)
-        .join(counts, ["x", "y", "z"], "left")
-        .join(sums, ["x", "y", "z"], "left")
-        .select(
-            "x",
-            "y",
-            "z",
-            F.coalesce(F.col("pickup_count"), F.lit(0)).cast("long").alias("pickup_count"),
-            F.coalesce(F.col("neighbor_sum"), F.lit(0)).cast("long").alias("neighbor_sum"),
-        )
+    gathered = _spread(counts, ()).filter(inside).groupBy("x", "y", "z").agg(
+        F.sum("pickup_count").alias("neighbor_sum"),
+        F.sum(F.when(F.col("is_self"), F.col("pickup_count"))).alias("own"),
     )
-    cells = with_bounds(cells, grid).withColumn("neighbor_count", neighbor_weight(weights)).drop(*BOUND_COLUMNS)
-    joined = _join_moments(cells, moments, ())
-    return joined.select(
+    cells = all_grid_cells(spark, grid).join(gathered, ["x", "y", "z"], "left").select(
         "x",
         "y",
         "z",
-        "pickup_count",
-        "neighbor_sum",
-        "neighbor_count",
-        gi_score(F.col("neighbor_sum"), F.col("neighbor_count"), F.col("num_cells"), F.col("mean"), F.col("std")).alias("g_score"),
+        F.coalesce(F.col("own"), F.lit(0)).cast("long").alias("pickup_count"),
+        F.coalesce(F.col("neighbor_sum"), F.lit(0)).cast("long").alias("neighbor_sum"),
     )
+    return score_sums(with_bounds(cells, grid), weights=weights)

@@ -38,6 +38,10 @@ def hot_zones(points: DataFrame, zones: DataFrame, zone_bins: ZoneBins | None =
     zone_bins = zone_bins or bin_zones(zones)
     per_zone = zone_pickup_counts(points, zone_bins)
     per_text = per_zone.join(_texts(zones), "zone_id").groupBy("rectangle").agg(F.sum("count").alias("count"))
+    if zone_bins.broadcast:
+        # At most one row per zone line, and the zone side passed the broadcast
+        # size check: one sorted partition, without a range-sampling job.
+        return per_text.repartition(1).sortWithinPartitions("rectangle")
     return per_text.orderBy("rectangle")
 
 
