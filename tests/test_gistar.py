@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heatcube.grid import DEFAULT_GRID, Grid
 from heatcube.operators import gistar
 
-# Six occupied cells of the default grid (counts sum to 12, squares to 32).
+# Six occupied cells of the default grid, made up for the test (counts sum to 12, squares to 32).
 SIX = [(-7399, 4075, 15, 2), (-7400, 4075, 15, 4), (-7370, 4090, 31, 3), (-7398, 4076, 16, 1),
        (-7450, 4050, 20, 1), (-7450, 4060, 10, 1)]
 EXPECTED = {
