@@ -95,7 +95,7 @@ def bin_zones(
     stats = with_range.agg(
         F.sort_array(F.collect_set("level")).alias("levels"),
         F.sum((F.col("bx1") - F.col("bx0") + 1) * (F.col("by1") - F.col("by0") + 1)).alias("rows"),
-    ).first()
+    ).collect()[0]
     levels = tuple(int(v) for v in (stats["levels"] or []))
     rows = int(stats["rows"] or 0)
 

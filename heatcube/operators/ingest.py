@@ -62,32 +62,6 @@ def quarantine_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def failing_on_malformed(trips: DataFrame) -> DataFrame:
-    """Typed pickups that abort the job at the first malformed time or point.
-
-    The check is evaluated inside the scan's stage, so a single pass both
-    validates and feeds the analysis; nothing downstream is committed when it
-    fires.
-    """
-    parsed = parse_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-    guard = F.when(
-        ~(F.col("point_ok") & F.col("time_ok")),
-        F.raise_error(
-            F.concat(
-                F.lit("malformed pickup in trip "),
-                F.coalesce(F.col("trip_id").cast("string"), F.lit("?")),
-                F.lit(": time="),
-                F.coalesce(F.col("pickup_time"), F.lit("NULL")),
-                F.lit(" point="),
-                F.coalesce(F.substring("pickup_point", 1, 80), F.lit("NULL")),
-            )
-        ),
-    )
-    return parsed.withColumn("_guard", guard).filter(F.col("_guard").isNull()).select(
-        "trip_id", "received_at", "ts", "lon", "lat"
-    )
-
-
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Add ``min_x, min_y, max_x, max_y`` and ``reason`` (null when valid)."""
     return observed(with_rectangle(zones, "rectangle"), "zone_parse")
