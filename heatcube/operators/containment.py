@@ -56,15 +56,20 @@ def _bin_size(level: int, base_bin: float) -> float | None:
     return None if level == UNBINNED else base_bin * (LEVEL_FACTOR**level)
 
 
-def _bins_at(level: int, base_bin: float) -> Column:
-    # In doubles: bins of absurd coordinates saturate, and their difference
-    # must not overflow.
-    size = _bin_size(level, base_bin)
+def _finest_level(base_bin: float, max_bins_per_zone: int) -> Column:
+    """The finest level at which the zone covers at most ``max_bins_per_zone`` bins.
 
-    def span(lo: str, hi: str) -> Column:
-        return _bin(F.col(hi), size).cast("double") - _bin(F.col(lo), size).cast("double") + 1
+    Bin counts are computed in doubles: bins of absurd coordinates saturate,
+    and their difference must not overflow.  Zones that fit no level get
+    ``UNBINNED``.
+    """
+
+    def span(lo: str, hi: str) -> str:
+        size = f"({base_bin!r} * pow({LEVEL_FACTOR}, l))"
+        return f"(CAST(floor({hi} / {size}) AS DOUBLE) - CAST(floor({lo} / {size}) AS DOUBLE) + 1)"
 
-    return span("min_x", "max_x") * span("min_y", "max_y")
+    fits = f"{span('min_x', 'max_x')} * {span('min_y', 'max_y')} <= {max_bins_per_zone}"
+    return F.expr(f"coalesce(array_min(filter(sequence(0, {MAX_LEVEL}), l -> {fits})), {UNBINNED})")
 
 
 def bin_zones(
@@ -78,10 +83,7 @@ def bin_zones(
     Runs one small aggregation over the zones to learn the levels in use and
     the exploded row count, which decides broadcast versus shuffle.
     """
-    level = F.lit(UNBINNED)
-    for lv in range(MAX_LEVEL, -1, -1):
-        level = F.when(_bins_at(lv, base_bin) <= max_bins_per_zone, F.lit(lv)).otherwise(level)
-    leveled = zones.select(*ZONE_COLUMNS).withColumn("level", level)
+    leveled = zones.select(*ZONE_COLUMNS).withColumn("level", _finest_level(base_bin, max_bins_per_zone))
 
     size = F.lit(base_bin) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("level"))
     binned = F.col("level") != UNBINNED

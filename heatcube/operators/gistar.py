@@ -93,10 +93,14 @@ def grid_moments(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# The 27 block offsets as one SQL array literal (built once, parsed by Spark).
+_OFFSETS_SQL = "array(" + ", ".join(
+    f"named_struct('dx', {dx}, 'dy', {dy}, 'dz', {dz})" for dx, dy, dz in _OFFSETS
+) + ")"
+
+
 def _offsets() -> Column:
-    return F.array(
-        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS]
-    )
+    return F.expr(_OFFSETS_SQL)
 
 
 def _spread(counts: DataFrame, carry: tuple[str, ...]) -> DataFrame:
