@@ -23,7 +23,6 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # and second, separated by '-', one space and ':', nothing else.
 TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
-TRIMMED_NUMBER_PATTERN = r"^\s*(" + NUMBER_PATTERN + r")\s*$"
 # Whole-text patterns: two numbers (a point without its parentheses) and four
 # numbers (a rectangle), each number trimmed of surrounding white space.
 POINT_PATTERN = r"^\s*(" + NUMBER_PATTERN + r")\s*,\s*(" + NUMBER_PATTERN + r")\s*$"
@@ -42,25 +41,6 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < F.lit(_INFINITY), F.lit(False))
 
 
-def number_text(part: Column) -> Column:
-    """The decimal number spelled by ``part`` (white space trimmed), or ''."""
-    return F.regexp_extract(part, TRIMMED_NUMBER_PATTERN, 1)
-
-
-def number_value(text: Column) -> Column:
-    """Double of a ``number_text`` result; null for ''."""
-    return F.when(text != "", text.cast("double"))
-
-
-def decimal_number(text: Column) -> Column:
-    """One-off helper: the finite double ``text`` spells, else null.
-
-    Use the DataFrame transforms below for columns of a large table.
-    """
-    value = number_value(number_text(text))
-    return F.when(is_finite(value), value)
-
-
 def observed(df: DataFrame, label: str, flags: tuple[str, ...] = ()) -> DataFrame:
     """Record row counts of a parse (rows, and rows failing each flag).
 

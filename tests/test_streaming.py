@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from heatcube.operators import feed as feed_ops
 from heatcube.operators.ingest import ingest_trips, ingest_zones, quarantine_trips
 from heatcube.plans import cells, zones as zone_plans
 from heatcube.sources.tables import read_trips, read_zones
@@ -55,6 +56,11 @@ def test_ingest_and_counts_survive_restart(spark, small_dir, scratch):
         totals.join(zones.select("zone_id", "rectangle"), "zone_id")
         .groupBy("rectangle", "pickup_date").agg(F.sum("count").cast("long").alias("count"))
     )
+    late = {r["pickup_date"]: r["late_rows"] for r in streams.late_tallies(spark, f"{out}/changelog").collect()}
+    expected_late = {
+        r["pickup_date"]: r["late_rows"] for r in feed_ops.late_arrival_counts(ingest_trips(trips)).collect() if r["late_rows"]
+    }
+    assert late == expected_late
     batch = zone_plans.zone_daily_counts(spark, small_dir)
     on_time_batch = streams.stream_daily_zone_counts(spark, small_dir)
     assert rows_of(daily) == rows_of(on_time_batch)
