@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.operators import feed as feed_ops
+from heatcube.operators.ingest import parse_trips
 from heatcube.plans.cells import typed_pickups
 from heatcube.sources.tables import TRIPS_SCHEMA, new_run_dir, read_trips
 from heatcube.plans import sql_parts as _sql
@@ -81,6 +82,21 @@ def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.late_arrival_counts(typed_pickups(spark, tables_dir))
 
 
+def feed_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: rows, malformed points, malformed times and fully valid rows.
+
+    One pass with conditional counts; a feed owner reads it to see when a
+    source started sending bad records.
+    """
+    parsed = parse_trips(read_trips(spark, tables_dir, ("received_at", "pickup_time", "pickup_point")))
+    return parsed.groupBy(F.to_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("trip_rows"),
+        F.count(F.when(~F.col("point_ok"), F.lit(1))).alias("bad_points"),
+        F.count(F.when(~F.col("time_ok"), F.lit(1))).alias("bad_times"),
+        F.count(F.when(F.col("point_ok") & F.col("time_ok"), F.lit(1))).alias("valid_rows"),
+    )
+
+
 # SQL statements of what these jobs return, for checking them against DuckDB.
 
 UPSERT_TRIPS_SQL = """
@@ -108,3 +124,10 @@ SELECT CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trip_rows,
        CAST(count(*) FILTER (WHERE date_diff('microsecond', ts, received_at) > {_sql.LATE_MICROS}) AS BIGINT) AS late_rows,
        CAST(max(floor(date_diff('microsecond', ts, received_at) / 1000000.0)) AS BIGINT) AS max_delay_seconds
 FROM pickups GROUP BY ALL"""
+
+FEED_PARSE_QUALITY_SQL = _sql.with_ctes(_sql.PARSED_TRIPS) + """
+SELECT CAST(received_at AS DATE) AS received_date, CAST(count(*) AS BIGINT) AS trip_rows,
+       CAST(count(*) FILTER (WHERE NOT point_ok) AS BIGINT) AS bad_points,
+       CAST(count(*) FILTER (WHERE NOT time_ok) AS BIGINT) AS bad_times,
+       CAST(count(*) FILTER (WHERE point_ok AND time_ok) AS BIGINT) AS valid_rows
+FROM parsed_trips GROUP BY ALL"""

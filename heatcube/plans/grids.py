@@ -59,7 +59,31 @@ def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     return gistar.top_cells(scored, k, keys=("grid_id",)).select("grid_id", *RANKED_COLUMNS)
 
 
-# SQL statement of what the job returns, for checking it against DuckDB.
+# Two-sided normal critical values for 95%, 99% and 99.9% significance.
+SIGNIFICANCE_LEVELS = (("cells_95", 1.96), ("cells_99", 2.58), ("cells_999", 3.29))
+
+
+def hot_cells_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per study grid: occupied cells and how many reach each significance level.
+
+    Sizes a hotspot report before it is drawn: a grid whose top cells barely
+    pass 1.96 tells a different story from one with hundreds above 3.29.
+    Every grid gets a row, with zeros when no pickup falls inside it.
+    """
+    grids_df = read_study_grids(spark, tables_dir)
+    counts = grid_cell_counts(typed_pickups(spark, tables_dir), grids_df)
+    scored = gistar.score_cells(counts, keys=("grid_id",))
+    per_grid = scored.groupBy("grid_id").agg(
+        F.count(F.lit(1)).alias("occupied_cells"),
+        *[F.count(F.when(F.col("g_score") >= z, F.lit(1))).alias(name) for name, z in SIGNIFICANCE_LEVELS],
+    )
+    names = ["occupied_cells", *[name for name, _ in SIGNIFICANCE_LEVELS]]
+    return grids_df.select("grid_id").join(per_grid, "grid_id", "left").select(
+        "grid_id", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
+    )
+
+
+# SQL statements of what the jobs return, for checking them against DuckDB.
 
 HOT_CELLS_PER_GRID_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS) + f""",
 cells AS (
@@ -96,3 +120,11 @@ scored AS (
 )
 SELECT grid_id, CAST(rank AS INTEGER) AS rank, x, y, z, g_score
 FROM (SELECT *, {_sql.ranked_sql('grid_id')} AS rank FROM scored) WHERE rank <= 50"""
+
+
+HOT_CELLS_SIGNIFICANCE_SQL = HOT_CELLS_PER_GRID_SQL.rsplit("SELECT grid_id, CAST(rank", 1)[0] + """
+SELECT g.grid_id, CAST(count(s.grid_id) AS BIGINT) AS occupied_cells,
+       CAST(count(*) FILTER (WHERE s.g_score >= 1.96) AS BIGINT) AS cells_95,
+       CAST(count(*) FILTER (WHERE s.g_score >= 2.58) AS BIGINT) AS cells_99,
+       CAST(count(*) FILTER (WHERE s.g_score >= 3.29) AS BIGINT) AS cells_999
+FROM study_grids g LEFT JOIN scored s ON s.grid_id = g.grid_id GROUP BY g.grid_id"""

@@ -40,6 +40,8 @@ CASES = {
     "zone_distinct_trips": (zones.zone_distinct_trips, zones.ZONE_DISTINCT_TRIPS_SQL),
     "trip_zones": (zones.trip_zones, zones.TRIP_ZONES_SQL),
     "box_counts": (zones.box_counts, zones.BOX_COUNTS_SQL),
+    "feed_parse_quality": (feed.feed_parse_quality, feed.FEED_PARSE_QUALITY_SQL),
+    "hot_cells_significance": (grids.hot_cells_significance, grids.HOT_CELLS_SIGNIFICANCE_SQL),
     "stream_ingest_trips": (streams.stream_ingest_trips, jobs.INGEST_TRIPS_SQL),
     "stream_cell_counts": (streams.stream_cell_counts, cells.CELL_COUNTS_SQL),
     "stream_zone_counts": (streams.stream_zone_counts, streams.STREAM_ZONE_COUNTS_SQL),
@@ -52,7 +54,7 @@ CASES = {
 ODD = [
     "cell_counts", "gi_star_scores", "hot_cells", "full_grid_scores", "trip_cells", "grid_coverage",
     "trip_repeats", "late_arrival_counts", "upsert_trips", "quarantine_trips", "quarantine_zones",
-    "hot_zone_analysis", "zone_coverage", "trip_zones", "box_counts", "zone_distinct_trips",
+    "hot_zone_analysis", "zone_coverage", "trip_zones", "box_counts", "zone_distinct_trips", "feed_parse_quality",
 ]
 
 
