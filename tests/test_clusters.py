@@ -61,3 +61,19 @@ def test_clusters_match_union_find(spark):
 def test_no_hot_cells_gives_no_rows(spark):
     scored = spark.createDataFrame([(1, 1, 1, 3, 0.5)], "x INT, y INT, z INT, pickup_count BIGINT, g_score DOUBLE")
     assert hot_cell_clusters_of(scored, Grid(0, 2, 0, 2, 1, 3)).count() == 0
+
+
+def test_clusters_on_sample_feed(spark, small_dir):
+    from heatcube.plans import cells
+    from heatcube.plans.clusters import hot_cell_clusters
+
+    scored = [
+        (r["x"], r["y"], r["z"], r["pickup_count"], r["g_score"])
+        for r in cells.gi_star_scores(spark, small_dir).collect()
+    ]
+    expected = union_find_clusters(scored, 1.96)
+    got = {
+        (r["x"], r["y"], r["z"]): ((r["cluster_x"], r["cluster_y"], r["cluster_z"]), r["cluster_size"], r["cluster_pickups"])
+        for r in hot_cell_clusters(spark, small_dir).collect()
+    }
+    assert got == expected and len(got) > 0
