@@ -4,14 +4,15 @@ Cells with ``g_score >= threshold`` are nodes; two are adjacent when x, y and
 z each differ by at most one.  Components are found by min-label propagation
 with pointer jumping: every round each cell takes the smallest label among
 itself and its neighbours, then jumps to its label's label.  Labels only
-decrease and settle on the component's smallest cell in a number of rounds
-that grows with the logarithm of the component's extent, not its size.
+decrease and settle on the component's smallest cell; the jump lets a label
+travel along chains much faster than one cell per round.
 
 Cells are numbered in (x, y, z) order within the grid, so the smallest label
 is the member that is smallest by x, then y, then z.  The label table has at
 most one row per grid cell, a bound fixed by the grid, which is what makes
-broadcasting it safe; each round is checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor recomputes one round only.
+broadcasting it safe.  Each round is written as a table in the shared work
+folder (named by ``spark.checkpoint.dir``), so lineage stays short and a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -24,12 +25,18 @@ from pyspark.sql import functions as F
 from heatcube.grid import DEFAULT_GRID, Grid
 from heatcube.operators import gistar
 from heatcube.plans.cells import cell_counts
+from heatcube.sources.tables import new_run_dir
 
 SIGNIFICANT = 1.96
 # Beyond this many grid cells the label table is joined with a shuffle.
 BROADCAST_CELLS = 4_000_000
 
-_NEIGHBOURS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o != (0, 0, 0)]
+# The 26 neighbour offsets as one SQL array literal.
+_NEIGHBOURS_SQL = "array(" + ", ".join(
+    f"named_struct('dx', {a}, 'dy', {b}, 'dz', {c})"
+    for a, b, c in itertools.product((-1, 0, 1), repeat=3)
+    if (a, b, c) != (0, 0, 0)
+) + ")"
 
 
 def cell_number(grid: Grid, x: Column, y: Column, z: Column) -> Column:
@@ -48,7 +55,27 @@ def _decode(grid: Grid, number: Column) -> list[Column]:
     ]
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool) -> DataFrame:
+class _Rounds:
+    """Tables of one clustering run, written to a fresh folder of the shared work area.
+
+    Reading each round back from Parquet cuts the lineage and gives the
+    optimizer the table's real size, where a checkpoint would carry forward
+    an estimate that grows with every join of the loop.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = new_run_dir(spark, "clusters")
+        self.count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/t{self.count:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool, rounds: _Rounds) -> DataFrame:
     """``id, label``: the smallest id of each node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src, dst`` in both directions.
@@ -56,7 +83,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool) -> DataFra
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
     while True:
         neighbour_min = (
             edges.join(side(labels.select(F.col("id").alias("dst"), F.col("label").alias("l"))), "dst")
@@ -70,8 +97,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool) -> DataFra
             stepped.alias("a")
             .join(side(stepped.alias("b")), F.col("a.label") == F.col("b.id"))
             .select(F.col("a.id").alias("id"), F.least("a.label", "b.label").alias("label"))
-            .checkpoint()
         )
+        jumped = rounds.keep(jumped)
         changed = (
             jumped.alias("n")
             .join(labels.alias("o"), "id")
@@ -90,10 +117,13 @@ def hot_cell_clusters_of(scored: DataFrame, grid: Grid = DEFAULT_GRID, threshold
     Returns ``x, y, z, cluster_x, cluster_y, cluster_z, cluster_size,
     cluster_pickups``.
     """
-    hot = scored.filter(F.col("g_score") >= threshold).select(
-        "x", "y", "z", "pickup_count", cell_number(grid, F.col("x"), F.col("y"), F.col("z")).alias("id")
+    rounds = _Rounds(scored.sparkSession)
+    hot = rounds.keep(
+        scored.filter(F.col("g_score") >= threshold).select(
+            "x", "y", "z", "pickup_count", cell_number(grid, F.col("x"), F.col("y"), F.col("z")).alias("id")
+        )
     )
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
+    offsets = F.expr(_NEIGHBOURS_SQL)
     inside = (
         F.col("nx").between(grid.x_min, grid.x_max)
         & F.col("ny").between(grid.y_min, grid.y_max)
@@ -112,8 +142,8 @@ def hot_cell_clusters_of(scored: DataFrame, grid: Grid = DEFAULT_GRID, threshold
     )
     small = grid.num_cells <= BROADCAST_CELLS
     node_ids = hot.select(F.col("id").alias("dst"))
-    edges = candidates.join(F.broadcast(node_ids) if small else node_ids, "dst").select("src", "dst").checkpoint()
-    labels = connected_labels(hot.select("id"), edges, small)
+    edges = rounds.keep(candidates.join(F.broadcast(node_ids) if small else node_ids, "dst").select("src", "dst"))
+    labels = connected_labels(hot.select("id"), edges, small, rounds)
     members = hot.join(labels, "id")
     sizes = members.groupBy("label").agg(
         F.count(F.lit(1)).alias("cluster_size"), F.sum("pickup_count").cast("long").alias("cluster_pickups")
@@ -134,5 +164,4 @@ def hot_cell_clusters_of(scored: DataFrame, grid: Grid = DEFAULT_GRID, threshold
 def hot_cell_clusters(spark: SparkSession, tables_dir: str, threshold: float = SIGNIFICANT) -> DataFrame:
     """Clusters of significant hot cells on the default grid."""
     counts = gistar.with_bounds(cell_counts(spark, tables_dir), DEFAULT_GRID)
-    scored = gistar.score_cells(counts).checkpoint()
-    return hot_cell_clusters_of(scored, DEFAULT_GRID, threshold)
+    return hot_cell_clusters_of(gistar.score_cells(counts), DEFAULT_GRID, threshold)
