@@ -78,13 +78,17 @@ class _Rounds:
 def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool, rounds: _Rounds) -> DataFrame:
     """``id, label``: the smallest id of each node's component.
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst`` in both directions.
+    ``nodes`` has ``id``; ``edges`` has ``src, dst`` in both directions.  Each
+    round is one propagate-and-jump step, written as a table (the jump reads
+    the step's result twice, so steps are not chained lazily).  Labels never
+    increase, so a round changed nothing exactly when the sum of the labels
+    stayed the same; that sum is one small aggregate over the table just
+    written.
     """
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
-    while True:
+    def step(labels: DataFrame) -> DataFrame:
         neighbour_min = (
             edges.join(side(labels.select(F.col("id").alias("dst"), F.col("label").alias("l"))), "dst")
             .groupBy("src")
@@ -93,22 +97,23 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool, rounds: _R
         stepped = labels.join(neighbour_min, labels["id"] == neighbour_min["src"], "left").select(
             "id", F.least("label", F.coalesce("m", "label")).alias("label")
         )
-        jumped = (
+        return (
             stepped.alias("a")
             .join(side(stepped.alias("b")), F.col("a.label") == F.col("b.id"))
             .select(F.col("a.id").alias("id"), F.least("a.label", "b.label").alias("label"))
         )
-        jumped = rounds.keep(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+
+    def label_sum(labels: DataFrame):
+        return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
+
+    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
+    total = label_sum(labels)
+    while True:
+        labels = rounds.keep(step(labels))
+        new_total = label_sum(labels)
+        if new_total == total:
             return labels
+        total = new_total
 
 
 def hot_cell_clusters_of(scored: DataFrame, grid: Grid = DEFAULT_GRID, threshold: float = SIGNIFICANT) -> DataFrame:
