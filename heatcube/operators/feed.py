@@ -40,8 +40,8 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(current.select(*TRIP_COLUMNS).unionByName(batch.select(*TRIP_COLUMNS)))
 
 
-def trip_repeats(trips: DataFrame) -> DataFrame:
-    """Trips delivered more than once, with the fields the last version changed.
+def _repeat_report(trips: DataFrame) -> DataFrame:
+    """Per trip: deliveries, versions, first and last arrival, changed fields.
 
     Copies are folded per (trip, delivery) first; the per-trip step then sees
     one row per distinct delivery.
@@ -76,6 +76,23 @@ def trip_repeats(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_repeats(trips: DataFrame, broadcast_ids: int = 5_000_000) -> DataFrame:
+    """Trips delivered more than once, with the fields the last version changed.
+
+    Most trips arrive once, so the wide text fields are shuffled only for the
+    repeated ones: a narrow aggregation on (trip_id, received_at) finds the
+    repeated ids, and when there are at most ``broadcast_ids`` of them they are
+    broadcast to select those trips' rows before the report is built.  With
+    more repeated ids than that, the report is built over the whole feed in one
+    pass instead.
+    """
+    keys = trips.select("trip_id", "received_at")
+    repeated = keys.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("trip_id")
+    if repeated.count() > broadcast_ids:
+        return _repeat_report(trips)
+    return _repeat_report(trips.join(F.broadcast(repeated), "trip_id", "left_semi"))
+
+
 def delay_micros(ts: str = "ts", received_at: str = "received_at"):
     return F.timestamp_diff("MICROSECOND", F.col(ts), F.col(received_at))
 

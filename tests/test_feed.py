@@ -53,6 +53,13 @@ def test_trip_repeats_lists_changed_fields(spark):
     assert 3 not in rows
 
 
+def test_repeat_report_paths_agree(spark, small_dir):
+    trips = spark.read.parquet(f"{small_dir}/trips.parquet")
+    selected = sorted(feed_ops.trip_repeats(trips).collect())
+    whole = sorted(feed_ops.trip_repeats(trips, broadcast_ids=0).collect())
+    assert selected == whole and len(selected) > 0
+
+
 def test_late_arrivals(spark):
     pickups = spark.createDataFrame(
         [(datetime.datetime(2024, 1, 1, 10), datetime.datetime(2024, 1, 3, 10, 0, 1)),

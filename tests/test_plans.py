@@ -19,7 +19,6 @@ SINGLE_SCAN = {
     "zone_point_pairs": zones.zone_point_pairs,
     "zone_daily_counts": zones.zone_daily_counts,
     "trip_zones": zones.trip_zones,
-    "trip_repeats": feed.trip_repeats,
 }
 
 
@@ -36,6 +35,11 @@ def test_feed_is_read_once_without_pair_loops(spark, small_dir, name):
         assert node not in plan
 
 
+def test_repeat_report_shuffles_only_repeated_trips(spark, small_dir):
+    plan = executed_plan(feed.trip_repeats(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
 def test_parquet_scan_reads_only_used_columns(spark, small_dir):
     plan = executed_plan(cells.cell_counts(spark, small_dir))
     schema = re.search(r"FileScan parquet [^\n]*trips\.parquet[^\n]*ReadSchema: (struct<[^>]*>)", plan).group(1)
