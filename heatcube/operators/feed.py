@@ -20,15 +20,32 @@ PAYLOAD_COLUMNS = tuple(sorted(c for c in TRIP_COLUMNS if c not in ("trip_id", "
 LATE_AFTER_MICROS = 48 * 3600 * 1_000_000
 
 
-def latest_versions(trips: DataFrame) -> DataFrame:
+def _reduce_latest(trips: DataFrame) -> DataFrame:
+    others = [c for c in trips.columns if c != "trip_id"]
+    latest = trips.groupBy("trip_id").agg(F.max_by(F.struct(*others), "received_at").alias("v"))
+    return latest.select("trip_id", *[F.col(f"v.{c}").alias(c) for c in others])
+
+
+def latest_versions(trips: DataFrame, broadcast_ids: int = 5_000_000) -> DataFrame:
     """One row per trip id: the row with the greatest ``received_at``, unchanged.
 
     Works on any projection of the trips table that keeps ``trip_id`` and
-    ``received_at``.
+    ``received_at``.  A trip delivered once is already its latest version, so
+    only repeated trips go through the wide reduction: a narrow count per
+    trip id finds them, and when there are at most ``broadcast_ids`` of them
+    the other rows pass straight through an anti-join against that broadcast
+    set, with no shuffle of their fields.  With more repeated ids the whole
+    input is reduced by trip id in one aggregation instead.
     """
-    others = [c for c in trips.columns if c != "trip_id"]
-    latest = trips.groupBy("trip_id").agg(F.max_by(F.struct(*others), "received_at").alias("v"))
-    return latest.select("trip_id", *[F.col(f"v.{c}").alias(c) for c in others])
+    repeated = (
+        trips.select("trip_id").groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("trip_id")
+    )
+    if repeated.count() > broadcast_ids:
+        return _reduce_latest(trips)
+    ids = F.broadcast(repeated)
+    once = trips.join(ids, "trip_id", "left_anti").select(*trips.columns)
+    again = _reduce_latest(trips.join(ids, "trip_id", "left_semi")).select(*trips.columns)
+    return once.unionByName(again)
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

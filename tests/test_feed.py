@@ -53,6 +53,14 @@ def test_trip_repeats_lists_changed_fields(spark):
     assert 3 not in rows
 
 
+def test_latest_version_paths_agree(spark, odd_dir):
+    trips = spark.read.parquet(f"{odd_dir}/trips.parquet")
+    selected = sorted(feed_ops.latest_versions(trips).collect())
+    whole = sorted(feed_ops.latest_versions(trips, broadcast_ids=0).collect())
+    assert selected == whole
+    assert len(selected) == trips.select("trip_id").distinct().count()
+
+
 def test_repeat_report_paths_agree(spark, small_dir):
     trips = spark.read.parquet(f"{small_dir}/trips.parquet")
     selected = sorted(feed_ops.trip_repeats(trips).collect())

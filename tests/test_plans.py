@@ -18,7 +18,6 @@ SINGLE_SCAN = {
     "hot_zones": zones.hot_zones,
     "zone_point_pairs": zones.zone_point_pairs,
     "zone_daily_counts": zones.zone_daily_counts,
-    "trip_zones": zones.trip_zones,
 }
 
 
