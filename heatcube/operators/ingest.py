@@ -31,16 +31,33 @@ def valid_points(trips: DataFrame, keep: tuple[str, ...] = ("trip_id", "received
     return parse_points(trips.select(*keep, "pickup_point")).filter("point_ok").select(*keep, "lon", "lat")
 
 
+TRIP_FIELDS = ("trip_id", "received_at", "pickup_time", "pickup_point")
+
+
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """From ``parse_trips`` output: rows with a valid time and point, typed."""
+    return parsed.filter(F.col("point_ok") & F.col("time_ok")).select("trip_id", "received_at", "ts", "lon", "lat")
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """From ``parse_trips`` output: malformed rows as delivered, with a reason."""
+    reason = (
+        F.when(~F.col("point_ok") & ~F.col("time_ok"), F.lit("both"))
+        .when(~F.col("point_ok"), F.lit("point"))
+        .otherwise(F.lit("time"))
+    )
+    return parsed.filter(~(F.col("point_ok") & F.col("time_ok"))).select(
+        "trip_id", "received_at", "pickup_time", "pickup_point", reason.alias("reason")
+    )
+
+
 def ingest_trips(trips: DataFrame) -> DataFrame:
     """Typed pickups: rows whose time and point are both valid, as delivered.
 
     Columns ``trip_id, received_at, ts, lon, lat``; repeats and re-sent trips
     stay.
     """
-    parsed = parse_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-    return parsed.filter(F.col("point_ok") & F.col("time_ok")).select(
-        "trip_id", "received_at", "ts", "lon", "lat"
-    )
+    return typed_rows(parse_trips(trips.select(*TRIP_FIELDS)))
 
 
 def quarantine_trips(trips: DataFrame) -> DataFrame:
@@ -49,17 +66,7 @@ def quarantine_trips(trips: DataFrame) -> DataFrame:
     ``reason`` is 'point', 'time' or 'both'.  Together with ``ingest_trips``
     this covers every input row exactly once.
     """
-    parsed = parse_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-    reason = (
-        F.when(~F.col("point_ok") & ~F.col("time_ok"), F.lit("both"))
-        .when(~F.col("point_ok"), F.lit("point"))
-        .when(~F.col("time_ok"), F.lit("time"))
-    )
-    return (
-        parsed.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("trip_id", "received_at", "pickup_time", "pickup_point", "reason")
-    )
+    return rejected_rows(parse_trips(trips.select(*TRIP_FIELDS)))
 
 
 def parse_zones(zones: DataFrame) -> DataFrame:

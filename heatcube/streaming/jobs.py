@@ -23,7 +23,7 @@ from heatcube.grid import DEFAULT_GRID
 from heatcube.operators import cube, gistar
 from heatcube.operators.containment import bin_zones, join_points_to_zones
 from heatcube.operators.feed import is_late
-from heatcube.operators.ingest import ingest_zones, parse_trips
+from heatcube.operators.ingest import TRIP_FIELDS, ingest_zones, parse_trips, rejected_rows, typed_rows
 from heatcube.sources.tables import TRIPS_SCHEMA, glob_for_file, new_run_dir, read_zones, table_path
 from heatcube.plans import sql_parts as _sql
 from heatcube.plans.zones import ZONE_PAIRS
@@ -74,20 +74,12 @@ def ingest_stream(trips: DataFrame, typed_path: str, quarantine_path: str):
     """Start-ready writer: typed pickups and malformed rows, each batch parsed once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_trips(batch.select("trip_id", "received_at", "pickup_time", "pickup_point")).persist()
-        good = F.col("point_ok") & F.col("time_ok")
-        reason = (
-            F.when(~F.col("point_ok") & ~F.col("time_ok"), F.lit("both"))
-            .when(~F.col("point_ok"), F.lit("point"))
-            .otherwise(F.lit("time"))
-        )
-        _append_batch(parsed.filter(good).select("trip_id", "received_at", "ts", "lon", "lat"), typed_path, batch_id)
-        _append_batch(
-            parsed.filter(~good).select("trip_id", "received_at", "pickup_time", "pickup_point", reason.alias("reason")),
-            quarantine_path,
-            batch_id,
-        )
-        parsed.unpersist()
+        parsed = parse_trips(batch.select(*TRIP_FIELDS)).persist()
+        try:
+            _append_batch(typed_rows(parsed), typed_path, batch_id)
+            _append_batch(rejected_rows(parsed), quarantine_path, batch_id)
+        finally:
+            parsed.unpersist()
 
     return trips.writeStream.foreachBatch(write)
 
