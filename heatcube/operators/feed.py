@@ -26,7 +26,7 @@ def _reduce_latest(trips: DataFrame) -> DataFrame:
     return latest.select("trip_id", *[F.col(f"v.{c}").alias(c) for c in others])
 
 
-def latest_versions(trips: DataFrame, broadcast_ids: int = 5_000_000) -> DataFrame:
+def latest_versions(trips: DataFrame, broadcast_ids: int = 5_000_000, narrow_first: bool = True) -> DataFrame:
     """One row per trip id: the row with the greatest ``received_at``, unchanged.
 
     Works on any projection of the trips table that keeps ``trip_id`` and
@@ -35,8 +35,12 @@ def latest_versions(trips: DataFrame, broadcast_ids: int = 5_000_000) -> DataFra
     trip id finds them, and when there are at most ``broadcast_ids`` of them
     the other rows pass straight through an anti-join against that broadcast
     set, with no shuffle of their fields.  With more repeated ids the whole
-    input is reduced by trip id in one aggregation instead.
+    input is reduced by trip id in one aggregation instead.  Callers that
+    carry only a few narrow columns pass ``narrow_first=False``: for them the
+    extra pass costs more than the shuffle it saves.
     """
+    if not narrow_first:
+        return _reduce_latest(trips)
     repeated = (
         trips.select("trip_id").groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("trip_id")
     )

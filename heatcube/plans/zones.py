@@ -88,7 +88,10 @@ def approx_zone_distinct_points(spark: SparkSession, tables_dir: str) -> DataFra
 
 def trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's latest pickup point with the ids of all zones holding it."""
-    latest = latest_versions(read_trips(spark, tables_dir, ("trip_id", "received_at", "pickup_point")))
+    # Three narrow columns: one aggregation by trip id beats a selective second pass.
+    latest = latest_versions(
+        read_trips(spark, tables_dir, ("trip_id", "received_at", "pickup_point")), narrow_first=False
+    )
     points = parse_points(latest).filter("point_ok").select("trip_id", "lon", "lat")
     return zone_ops.trip_zone_ids(points, typed_zones(spark, tables_dir))
 
