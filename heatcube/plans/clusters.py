@@ -75,33 +75,33 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool, rounds: _Rounds) -> DataFrame:
+def connected_labels(
+    nodes: DataFrame, edges: DataFrame, small: bool, rounds: _Rounds, steps_per_round: int = 4
+) -> DataFrame:
     """``id, label``: the smallest id of each node's component.
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst`` in both directions.  Each
-    round is one propagate-and-jump step, written as a table (the jump reads
-    the step's result twice, so steps are not chained lazily).  Labels never
-    increase, so a round changed nothing exactly when the sum of the labels
-    stayed the same; that sum is one small aggregate over the table just
-    written.
+    ``nodes`` has ``id``; ``edges`` has ``src, dst`` in both directions.  With
+    a self-loop on every node, one step is a single join and grouped minimum
+    (the smallest label over the node and its neighbours) followed by a jump
+    through the labels written at the start of the round.  Each step reads
+    the previous one once, so several steps chain lazily at linear cost before
+    the round is written.  Labels never increase, so a round changed nothing
+    exactly when the sum of the labels stayed the same; that sum is one small
+    aggregate over the table just written.
     """
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    def step(labels: DataFrame) -> DataFrame:
-        neighbour_min = (
-            edges.join(side(labels.select(F.col("id").alias("dst"), F.col("label").alias("l"))), "dst")
+    looped = rounds.keep(edges.unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
+
+    def step(labels: DataFrame, anchor: DataFrame) -> DataFrame:
+        smallest = (
+            looped.join(side(labels.select(F.col("id").alias("dst"), F.col("label").alias("l"))), "dst")
             .groupBy("src")
             .agg(F.min("l").alias("m"))
         )
-        stepped = labels.join(neighbour_min, labels["id"] == neighbour_min["src"], "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        return (
-            stepped.alias("a")
-            .join(side(stepped.alias("b")), F.col("a.label") == F.col("b.id"))
-            .select(F.col("a.id").alias("id"), F.least("a.label", "b.label").alias("label"))
-        )
+        jump = side(anchor.select(F.col("id").alias("m"), F.col("label").alias("j")))
+        return smallest.join(jump, "m").select(F.col("src").alias("id"), F.least("m", "j").alias("label"))
 
     def label_sum(labels: DataFrame):
         return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
@@ -109,7 +109,10 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, small: bool, rounds: _R
     labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
     total = label_sum(labels)
     while True:
-        labels = rounds.keep(step(labels))
+        moved = labels
+        for _ in range(steps_per_round):
+            moved = step(moved, labels)
+        labels = rounds.keep(moved)
         new_total = label_sum(labels)
         if new_total == total:
             return labels
