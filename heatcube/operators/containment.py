@@ -22,6 +22,7 @@ shuffled equi-join on the bin, where adaptive execution splits skewed bins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -184,6 +185,30 @@ def points_outside_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float
     return rest
 
 
+def inside_some_zone(zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> Column:
+    """True where the row's ``lon, lat`` lies inside at least one zone.
+
+    One existence test per level in use, each an equi-join on the bin plus
+    the exact bounds, so a row inside several zones is still one row and
+    needs no grouping afterwards.  Null coordinates match nothing.  Use it in
+    a filter or an aggregate: Spark 4.1 fails to plan a subquery test in a
+    plain projection over a union of inputs.
+    """
+    lon, lat = F.col("lon").outer(), F.col("lat").outer()
+    tests = []
+    for lv in zone_bins.levels:
+        size = _bin_size(lv, base_bin)
+        z = zone_bins.bins.filter(F.col("level") == lv)
+        hit = (
+            (F.col("bx") == _bin(lon, size))
+            & (F.col("by") == _bin(lat, size))
+            & lon.between(F.col("min_x"), F.col("max_x"))
+            & lat.between(F.col("min_y"), F.col("max_y"))
+        )
+        tests.append(z.where(hit).exists())
+    return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
+
+
 def points_in_rectangle(points: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float) -> DataFrame:
     """Range filter for one rectangle; plain column bounds reach the parquet reader."""
     return points.filter(F.col("lon").between(min_x, max_x) & F.col("lat").between(min_y, max_y))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from heatcube.operators.containment import (
     ZoneBins,
     bin_zones,
+    inside_some_zone,
     join_points_to_zones,
     match_points_to_zones,
-    points_outside_zones,
 )
 
 def _texts(zones: DataFrame) -> DataFrame:
@@ -93,28 +93,25 @@ def top_zones(points: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
 def zone_coverage(parsed_points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row: ``total_rows, bad_points, in_some_zone, in_no_zone``.
 
-    ``parsed_points`` has ``lon, lat, point_ok`` for every trips row.  Rows
-    inside no zone are found with a chain of broadcast anti-joins, so a row
-    inside several zones still counts once.
+    ``parsed_points`` has ``lon, lat, point_ok`` for every trips row.  Each
+    row is tagged with an existence test against the zone bins, so a row
+    inside several zones still counts once, and all four tallies come from
+    one pass over the feed with a map-side partial sum.
     """
-    zone_bins = bin_zones(zones)
-    valid = parsed_points.filter("point_ok").select("lon", "lat")
-    outside = points_outside_zones(valid, zone_bins)
-    tallies = parsed_points.select(
-        F.lit(1).alias("total"),
-        F.when(~F.col("point_ok"), 1).otherwise(0).alias("bad"),
-        F.lit(0).alias("outside"),
-    ).unionByName(outside.select(F.lit(0).alias("total"), F.lit(0).alias("bad"), F.lit(1).alias("outside")))
-    sums = tallies.agg(
-        F.sum("total").cast("long").alias("total_rows"),
-        F.sum("bad").cast("long").alias("bad_points"),
-        F.sum("outside").cast("long").alias("in_no_zone"),
+    inside = inside_some_zone(bin_zones(zones))
+    ok = F.col("point_ok")
+    sums = parsed_points.select("lon", "lat", "point_ok").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.sum(F.when(~ok, 1).otherwise(0)).cast("long").alias("bad_points"),
+        F.sum(F.when(ok & inside, 1).otherwise(0)).cast("long").alias("in_some_zone"),
     )
     return sums.select(
-        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+        "total_rows",
         F.coalesce("bad_points", F.lit(0)).alias("bad_points"),
-        (F.coalesce("total_rows", F.lit(0)) - F.coalesce("bad_points", F.lit(0)) - F.coalesce("in_no_zone", F.lit(0))).alias("in_some_zone"),
-        F.coalesce("in_no_zone", F.lit(0)).alias("in_no_zone"),
+        F.coalesce("in_some_zone", F.lit(0)).alias("in_some_zone"),
+        (F.col("total_rows") - F.coalesce("bad_points", F.lit(0)) - F.coalesce("in_some_zone", F.lit(0))).alias(
+            "in_no_zone"
+        ),
     )
 
 

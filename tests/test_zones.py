@@ -2,9 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
 
 from heatcube.operators import zones as zone_ops
-from heatcube.operators.containment import bin_zones, join_points_to_zones, points_outside_zones
+from heatcube.operators.containment import bin_zones, inside_some_zone, join_points_to_zones, points_outside_zones
 from heatcube.operators.ingest import ingest_zones, valid_points
 
 
@@ -57,6 +58,11 @@ def test_binned_join_equals_brute_force(spark):
         assert got == expected, kwargs
         outside = {r["trip_id"] for r in points_outside_zones(pdf, bins, base_bin=base).collect()}
         assert outside == {p[0] for p in points} - {p for p, _ in expected}
+        with_null = pdf.unionByName(spark.createDataFrame([(9999, None, None)], pdf.schema))
+        inside = {r["trip_id"] for r in with_null.filter(inside_some_zone(bins, base_bin=base)).collect()}
+        assert inside == {p for p, _ in expected}
+        tally = with_null.agg(F.sum(F.when(inside_some_zone(bins, base_bin=base), 1).otherwise(0))).first()[0]
+        assert tally == len(inside)
 
 
 def test_zone_join_plan_has_no_pair_loop(spark, small_dir):
