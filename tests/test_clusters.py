@@ -77,3 +77,41 @@ def test_clusters_on_sample_feed(spark, small_dir):
         for r in hot_cell_clusters(spark, small_dir).collect()
     }
     assert got == expected and len(got) > 0
+
+
+def test_connected_labels_match_union_find_on_long_paths(spark):
+    from heatcube.plans.clusters import _Rounds, connected_labels
+
+    rng = random.Random(17)
+    ids = list(range(1, 400))
+    rng.shuffle(ids)
+    # Paths of mixed lengths with shuffled ids, so the smallest id sits anywhere
+    # along a path; the last ids stay isolated.
+    pairs, start = [], 0
+    for length in (120, 60, 33, 17, 2, 1):
+        path = ids[start:start + length]
+        pairs += list(zip(path, path[1:]))
+        start += length
+    pairs += [(ids[0], ids[200]), (ids[200], ids[201])]
+    edges = [(a, b) for a, b in pairs] + [(b, a) for a, b in pairs]
+    parent = {i: i for i in ids}
+
+    def find(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for i in ids:
+        members.setdefault(find(i), []).append(i)
+    expected = {i: min(group) for group in members.values() for i in group}
+
+    nodes = spark.createDataFrame([(i,) for i in ids], "id BIGINT")
+    edge_df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
+    for small, steps in ((True, 1), (True, 4), (False, 4)):
+        labels = connected_labels(nodes, edge_df, small, _Rounds(spark), steps_per_round=steps)
+        assert {r["id"]: r["label"] for r in labels.collect()} == expected, (small, steps)
