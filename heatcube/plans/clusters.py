@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.grid import DEFAULT_GRID, Grid
@@ -86,8 +86,8 @@ def connected_labels(
     through the labels written at the start of the round.  Each step reads
     the previous one once, so several steps chain lazily at linear cost before
     the round is written.  Labels never increase, so a round changed nothing
-    exactly when the sum of the labels stayed the same; that sum is one small
-    aggregate over the table just written.
+    exactly when the sum of the labels stayed the same; that sum is observed
+    while the round is written, so no second pass reads the table.
     """
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -103,17 +103,19 @@ def connected_labels(
         jump = side(anchor.select(F.col("id").alias("m"), F.col("label").alias("j")))
         return smallest.join(jump, "m").select(F.col("src").alias("id"), F.least("m", "j").alias("label"))
 
-    def label_sum(labels: DataFrame):
-        return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
+    def keep_summed(df: DataFrame):
+        # The sum is observed in the write's final stage, whose task metrics
+        # Spark applies once per partition even when tasks are retried.
+        seen = Observation()
+        kept = rounds.keep(df.observe(seen, F.sum(F.col("label").cast("decimal(38,0)")).alias("total")))
+        return kept, seen.get["total"]
 
-    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
-    total = label_sum(labels)
+    labels, total = keep_summed(nodes.select("id", F.col("id").alias("label")))
     while True:
         moved = labels
         for _ in range(steps_per_round):
             moved = step(moved, labels)
-        labels = rounds.keep(moved)
-        new_total = label_sum(labels)
+        labels, new_total = keep_summed(moved)
         if new_total == total:
             return labels
         total = new_total
