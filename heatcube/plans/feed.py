@@ -48,19 +48,21 @@ class TripStore:
             return 0, None
         return int(row["version"]), row["path"]
 
-    def current(self) -> DataFrame:
-        """The current table (empty with the trips schema before the first batch)."""
-        _, path = self.latest()
+    def _table(self, path: str | None) -> DataFrame:
         if path is None:
             return self.spark.createDataFrame([], TRIPS_SCHEMA)
         return self.spark.read.schema(TRIPS_SCHEMA).parquet(path)
 
+    def current(self) -> DataFrame:
+        """The current table (empty with the trips schema before the first batch)."""
+        return self._table(self.latest()[1])
+
     def apply(self, batch: DataFrame, batch_id: str) -> int:
         """Merge one batch of delivered rows; returns the new version number."""
-        version, _ = self.latest()
+        version, current_path = self.latest()
         version += 1
         path = f"{self.root}/v{version:09d}"
-        merged = feed_ops.merge_latest(self.current(), batch)
+        merged = feed_ops.merge_latest(self._table(current_path), batch)
         merged.write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame([(version, batch_id, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
