@@ -55,7 +55,7 @@ def _decode(grid: Grid, number: Column) -> list[Column]:
     ]
 
 
-class _Rounds:
+class TableRounds:
     """Tables of one clustering run, written to a fresh folder of the shared work area.
 
     Reading each round back from Parquet cuts the lineage and gives the
@@ -76,7 +76,7 @@ class _Rounds:
 
 
 def connected_labels(
-    nodes: DataFrame, edges: DataFrame, small: bool, rounds: _Rounds, steps_per_round: int = 4
+    nodes: DataFrame, edges: DataFrame, small: bool, rounds: TableRounds, steps_per_round: int = 4
 ) -> DataFrame:
     """``id, label``: the smallest id of each node's component.
 
@@ -127,7 +127,7 @@ def hot_cell_clusters_of(scored: DataFrame, grid: Grid = DEFAULT_GRID, threshold
     Returns ``x, y, z, cluster_x, cluster_y, cluster_z, cluster_size,
     cluster_pickups``.
     """
-    rounds = _Rounds(scored.sparkSession)
+    rounds = TableRounds(scored.sparkSession)
     hot = rounds.keep(
         scored.filter(F.col("g_score") >= threshold).select(
             "x", "y", "z", "pickup_count", cell_number(grid, F.col("x"), F.col("y"), F.col("z")).alias("id")
