@@ -67,8 +67,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.split(text_of(), LINE_BREAK)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     none = F.array().cast("array<int>")
+    # Lines to remove grow with the corpus, so the texts always meet them in a merge join.
     return (
-        docs.join(keep(covered, "lines-covered"), "doc_id", "left")
+        docs.join(covered.hint("merge"), "doc_id", "left")
         .select("doc_id", text_of().alias("text"), lines.alias("lines"), F.coalesce("removed_lines", none).alias("removed_lines"))
         .select(
             "doc_id",
