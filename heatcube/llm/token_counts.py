@@ -200,8 +200,8 @@ def _counter(path: str) -> TokenCounter:
 
 
 def sizes(texts: pa.Array) -> np.ndarray:
-    """UTF-8 bytes of each text."""
-    return pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    """UTF-8 bytes of each text; null has none."""
+    return pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def runs(batch: pa.RecordBatch, most: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
