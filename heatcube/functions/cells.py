@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from heatcube.grid import CELL_STEP, DAY_OF_YEAR, Grid
 
 
-def cell_index(coordinate: Column, step: float = CELL_STEP) -> Column:
-    """Floor of the exact quotient ``coordinate / step``, as an INT.
+def cell_floor(coordinate: Column, step: float = CELL_STEP) -> Column:
+    """Floor of the exact quotient ``coordinate / step``, as a DOUBLE.
 
     This is float floor division (the quotient of the double value by the
     double nearest ``step``), not ``floor(coordinate / step)``: the double
@@ -17,13 +17,16 @@ def cell_index(coordinate: Column, step: float = CELL_STEP) -> Column:
     rounded division would give 4075.  The remainder ``coordinate % step`` is
     exact in binary floating point, so ``coordinate - remainder`` is an exact
     multiple of the step and rounding its quotient recovers the integer.
-    Values beyond the INT range give null.
     """
     step_lit = F.lit(float(step))
     remainder = coordinate % step_lit
     whole = F.rint((coordinate - remainder) / step_lit)
-    index = whole - F.when(remainder < 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    return index.try_cast("int")
+    return whole - F.when(remainder < 0, F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+def cell_index(coordinate: Column, step: float = CELL_STEP) -> Column:
+    """``cell_floor`` as an INT; null beyond the INT range."""
+    return cell_floor(coordinate, step).try_cast("int")
 
 
 def day_of_month(ts: Column) -> Column:

@@ -17,11 +17,13 @@ _observations = itertools.count()
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  NaN, infinity and other words are not numbers.
-NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A run of digits can be matched in one way only, so long junk fails fast.
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # A pickup time: four-digit year, one- or two-digit month, day, hour, minute
-# and second, separated by '-', one space and ':', nothing else.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# and second, separated by '-', one space and ':', nothing else, not even a
+# line break at the end (which '$' would allow).
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Whole-text patterns: two numbers (a point without its parentheses) and four
 # numbers (a rectangle), each number trimmed of surrounding white space.

@@ -53,4 +53,7 @@ DEFAULT_GRID = Grid()
 # The same box with a day-of-year time axis (31 slots per month, 1..372).
 YEARLY_GRID = Grid(z_max=372, z_axis=DAY_OF_YEAR)
 
+# The same box with the month as its time axis.
+MONTHLY_GRID = Grid(z_max=12, z_axis="month")
+
 BOUND_COLUMNS = ("x_min", "x_max", "y_min", "y_max", "z_min", "z_max")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatcube.sources.tables import TRIPS_SCHEMA
+from heatcube.sources.tables import TRIPS_SCHEMA, keep
 
 TRIP_COLUMNS = tuple(f.name for f in TRIPS_SCHEMA.fields)
 # Compared between the first and last version of a trip, in name order.
@@ -20,36 +20,15 @@ PAYLOAD_COLUMNS = tuple(sorted(c for c in TRIP_COLUMNS if c not in ("trip_id", "
 LATE_AFTER_MICROS = 48 * 3600 * 1_000_000
 
 
-def _reduce_latest(trips: DataFrame) -> DataFrame:
-    others = [c for c in trips.columns if c != "trip_id"]
-    latest = trips.groupBy("trip_id").agg(F.max_by(F.struct(*others), "received_at").alias("v"))
-    return latest.select("trip_id", *[F.col(f"v.{c}").alias(c) for c in others])
-
-
-def latest_versions(trips: DataFrame, broadcast_ids: int = 5_000_000, narrow_first: bool = True) -> DataFrame:
+def latest_versions(trips: DataFrame) -> DataFrame:
     """One row per trip id: the row with the greatest ``received_at``, unchanged.
 
     Works on any projection of the trips table that keeps ``trip_id`` and
-    ``received_at``.  A trip delivered once is already its latest version, so
-    only repeated trips go through the wide reduction: a narrow count per
-    trip id finds them, and when there are at most ``broadcast_ids`` of them
-    the other rows pass straight through an anti-join against that broadcast
-    set, with no shuffle of their fields.  With more repeated ids the whole
-    input is reduced by trip id in one aggregation instead.  Callers that
-    carry only a few narrow columns pass ``narrow_first=False``: for them the
-    extra pass costs more than the shuffle it saves.
+    ``received_at``.  One aggregation reads the feed once.
     """
-    if not narrow_first:
-        return _reduce_latest(trips)
-    repeated = (
-        trips.select("trip_id").groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("trip_id")
-    )
-    if repeated.count() > broadcast_ids:
-        return _reduce_latest(trips)
-    ids = F.broadcast(repeated)
-    once = trips.join(ids, "trip_id", "left_anti").select(*trips.columns)
-    again = _reduce_latest(trips.join(ids, "trip_id", "left_semi")).select(*trips.columns)
-    return once.unionByName(again)
+    others = [c for c in trips.columns if c != "trip_id"]
+    latest = trips.groupBy("trip_id").agg(F.max_by(F.struct(*others), "received_at").alias("v"))
+    return latest.select("trip_id", *[F.col(f"v.{c}").alias(c) for c in others]).select(*trips.columns)
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -97,21 +76,15 @@ def _repeat_report(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_repeats(trips: DataFrame, broadcast_ids: int = 5_000_000) -> DataFrame:
+def trip_repeats(trips: DataFrame) -> DataFrame:
     """Trips delivered more than once, with the fields the last version changed.
 
-    Most trips arrive once, so the wide text fields are shuffled only for the
-    repeated ones: a narrow aggregation on (trip_id, received_at) finds the
-    repeated ids, and when there are at most ``broadcast_ids`` of them they are
-    broadcast to select those trips' rows before the report is built.  With
-    more repeated ids than that, the report is built over the whole feed in one
-    pass instead.
+    Most trips arrive once.  A count over ``trip_id`` alone finds the others,
+    and only their rows carry the wide text fields into the report.
     """
-    keys = trips.select("trip_id", "received_at")
-    repeated = keys.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("trip_id")
-    if repeated.count() > broadcast_ids:
-        return _repeat_report(trips)
-    return _repeat_report(trips.join(F.broadcast(repeated), "trip_id", "left_semi"))
+    counts = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = keep(counts.filter("n > 1").select("trip_id"), "repeated-trips")
+    return _repeat_report(trips.join(repeated, "trip_id", "left_semi"))
 
 
 def delay_micros(ts: str = "ts", received_at: str = "received_at"):

@@ -20,9 +20,9 @@ a null score, ranked last.
 Plan shape: the neighbourhood sum is an offset aggregation -- each occupied
 cell sends its count to its 27 block positions and a grouped sum collects them
 -- so it costs 27 rows per occupied cell and one shuffle instead of a band
-self-join.  The same aggregation returns each cell's own count, and the
-per-cube moments are window sums over the cube's occupied cells, so the cube
-(and the feed beneath it) is computed once.
+self-join.  The same aggregation returns each cell's own count.  Its small
+result is kept as a table, from which the moments of each cube are aggregated,
+so the feed is read once and no task sees all cells.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcube.grid import BOUND_COLUMNS, DEFAULT_GRID, Grid
+from heatcube.sources.tables import keep
 
 EXCLUDE_SELF = "exclude_self"
 INCLUDE_SELF = "include_self"
@@ -82,8 +83,8 @@ def grid_moments(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.sum(c).alias("total"), F.sum(c * c).alias("total_sq")
     )
     n = _num_cells()
-    mean = F.col("total") / n.cast("double")
-    variance = F.col("total_sq") / n.cast("double") - mean * mean
+    mean = F.col("total").cast("double") / n.cast("double")
+    variance = F.col("total_sq").cast("double") / n.cast("double") - mean * mean
     return grouped.withColumns(
         {
             "num_cells": n,
@@ -148,26 +149,18 @@ def score_cells(counts: DataFrame, keys: tuple[str, ...] = (), weights: str = EX
     ``counts``: ``keys..., x_min .. z_max, x, y, z, pickup_count``.  Returns
     ``keys..., x, y, z, pickup_count, neighbor_sum, neighbor_count, g_score``.
 
-    The cube is read once: the neighbourhood aggregation also returns each
-    cell's own count, and the moments are window sums over each cube's
-    occupied cells (one window partition per cube, holding at most the grid's
-    cell count of rows).
+    The feed is read once: the neighbourhood aggregation also returns each
+    cell's own count, and the small cube that it makes is kept and aggregated
+    to one row of moments per cube.
     """
     return score_sums(neighborhood_sums(counts, keys), keys, weights)
 
 
 def score_sums(sums: DataFrame, keys: tuple[str, ...] = (), weights: str = EXCLUDE_SELF) -> DataFrame:
     """Score cells that already carry ``pickup_count``, ``neighbor_sum`` and bounds."""
-    cube_window = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    c = F.col("pickup_count")
-    n = _num_cells()
-    total = F.sum(c).over(cube_window).cast("double")
-    total_sq = F.sum(c * c).over(cube_window).cast("double")
-    with_moments = sums.withColumns({"num_cells": n, "_total": total, "_total_sq": total_sq}).withColumn(
-        "mean", F.col("_total") / F.col("num_cells").cast("double")
-    )
-    variance = F.col("_total_sq") / F.col("num_cells").cast("double") - F.col("mean") * F.col("mean")
-    joined = with_moments.withColumn("std", F.sqrt(F.greatest(variance, F.lit(0.0))))
+    cube = keep(sums.withColumn("_cube", F.struct(*keys, F.lit(0).alias("_"))), "cube")
+    moments = grid_moments(cube, ("_cube",)).select("_cube", "num_cells", "mean", "std")
+    joined = cube.join(moments, "_cube")
     return joined.withColumn("neighbor_count", neighbor_weight(weights)).select(
         *keys,
         "x",

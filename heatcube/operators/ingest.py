@@ -75,12 +75,13 @@ def parse_zones(zones: DataFrame) -> DataFrame:
 
 
 def ingest_zones(zones: DataFrame) -> DataFrame:
-    """Valid rectangle lines with ordered bounds; repeated texts keep their rows."""
-    return (
-        parse_zones(zones)
-        .filter(F.col("reason").isNull())
-        .select("zone_id", "rectangle", "min_x", "min_y", "max_x", "max_y")
-    )
+    """Valid rectangle lines with ordered bounds; repeated texts keep their rows.
+
+    Lines read from text have no ``zone_id``, and the result then has none.
+    """
+    ids = [c for c in zones.columns if c == "zone_id"]
+    valid = parse_zones(zones).filter(F.col("reason").isNull())
+    return valid.select(*ids, "rectangle", "min_x", "min_y", "max_x", "max_y")
 
 
 def quarantine_zones(zones: DataFrame) -> DataFrame:

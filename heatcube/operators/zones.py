@@ -29,20 +29,23 @@ def zone_pickup_counts(points: DataFrame, zone_bins: ZoneBins, keys: tuple[str,
     return pairs.groupBy("zone_id", *keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def hot_zones(points: DataFrame, zones: DataFrame, zone_bins: ZoneBins | None = None) -> DataFrame:
+def hot_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, count`` for every rectangle text holding a point, ordered by text.
 
-    ``points``: valid ``lon, lat``; ``zones``: parsed zones.  The order is by
-    code point (Spark compares strings as UTF-8 bytes).
+    ``points``: valid ``lon, lat``; ``zones``: parsed zones, with or without
+    ids.  Each distinct text is joined once and its count multiplied by its
+    lines.  The order is by code point (Spark compares strings as UTF-8 bytes).
     """
-    zone_bins = zone_bins or bin_zones(zones)
-    per_zone = zone_pickup_counts(points, zone_bins)
-    per_text = per_zone.join(_texts(zones), "zone_id").groupBy("rectangle").agg(F.sum("count").alias("count"))
+    bounds = ["min_x", "min_y", "max_x", "max_y"]
+    lines = zones.groupBy("rectangle", *bounds).agg(F.count(F.lit(1)).alias("lines"))
+    zone_bins = bin_zones(lines.withColumnRenamed("rectangle", "zone_id"))
+    per_text = zone_pickup_counts(points, zone_bins).withColumnRenamed("zone_id", "rectangle")
+    counts = per_text.join(lines, "rectangle").select("rectangle", (F.col("count") * F.col("lines")).alias("count"))
     if zone_bins.broadcast:
         # At most one row per zone line, and the zone side passed the broadcast
         # size check: one sorted partition, without a range-sampling job.
-        return per_text.repartition(1).sortWithinPartitions("rectangle")
-    return per_text.orderBy("rectangle")
+        return counts.repartition(1).sortWithinPartitions("rectangle")
+    return counts.orderBy("rectangle")
 
 
 def zone_counts_all(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -119,15 +122,11 @@ def zone_distinct_trips(points: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, trips``: distinct trip ids with a pickup inside each rectangle text.
 
     ``points``: valid ``trip_id, lon, lat`` (all versions of a trip).  Pairs
-    are first reduced to distinct (zone, trip) map-side, then mapped to texts.
+    of one text and trip are first reduced map-side.
     """
-    pairs = join_points_to_zones(points.select("trip_id", "lon", "lat"), bin_zones(zones))
-    distinct_pairs = pairs.select("zone_id", "trip_id").distinct()
-    return (
-        distinct_pairs.join(_texts(zones), "zone_id")
-        .groupBy("rectangle")
-        .agg(F.countDistinct("trip_id").alias("trips"))
-    )
+    texts = zones.select(F.col("rectangle").alias("zone_id"), "min_x", "min_y", "max_x", "max_y").distinct()
+    pairs = join_points_to_zones(points.select("trip_id", "lon", "lat"), bin_zones(texts)).select("zone_id", "trip_id").distinct()
+    return pairs.groupBy(F.col("zone_id").alias("rectangle")).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def box_counts(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcube.grid import DEFAULT_GRID, YEARLY_GRID, Grid
+from heatcube.functions.cells import cell_index
+from heatcube.functions.parsing import observed, with_point
+from heatcube.grid import DEFAULT_GRID, MONTHLY_GRID, YEARLY_GRID, Grid
 from heatcube.operators import cube, gistar
 from heatcube.operators.ingest import ingest_trips, parse_trips
 from heatcube.sources.tables import read_trips
@@ -137,6 +139,50 @@ def approx_cell_count_quantiles(
     )
 
 
+def emerging_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``x, y, pickup_count, hot_months, trend``: squares heating up or cooling down over the months.
+
+    The cube's time axis is the month.  ``trend`` is Mann and Kendall's sum:
+    month pairs whose later score is greater, minus those whose later score is
+    smaller.  Null scores count in neither.
+    """
+    grid = MONTHLY_GRID
+    months = typed_pickups(spark, tables_dir).select(
+        cell_index(F.col("lon")).alias("x"), cell_index(F.col("lat")).alias("y"), F.month("ts").alias("z")
+    )
+    counts = cube.clip_to_grid(months, grid).groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("pickup_count"))
+    score = F.struct("z", "g_score")
+    squares = gistar.score_full_grid(spark, counts, grid).groupBy("x", "y").agg(
+        F.sum("pickup_count").cast("long").alias("pickup_count"),
+        F.count(F.when(F.col("g_score") >= 1.96, F.lit(1))).cast("int").alias("hot_months"),
+        F.array_sort(F.collect_list(score)).alias("scores"),
+    )
+
+    def against_later(sum_: Column, at: Column) -> Column:
+        own = F.get("scores", at)["g_score"]
+        later = F.slice("scores", at + 2, F.lit(grid.z_max))
+        return F.aggregate(later, sum_, lambda n, s: n + F.coalesce(F.signum(s["g_score"] - own).cast("int"), F.lit(0)))
+
+    trend = F.aggregate(F.sequence(F.lit(0), F.lit(grid.z_max - 2)), F.lit(0), against_later)
+    return squares.filter("pickup_count > 0").select("x", "y", "pickup_count", "hot_months", trend.alias("trend"))
+
+
+def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``from_x, from_y, to_x, to_y, trip_rows``: trips between the squares of the default grid."""
+    trips = read_trips(spark, tables_dir, ("pickup_point", "dropoff_point"))
+    parsed = observed(with_point(with_point(trips), "dropoff_point", "to_"), "flows").filter("point_ok AND to_point_ok")
+    squares = parsed.select(
+        *[
+            cell_index(F.col(c)).alias(name)
+            for c, name in (("lon", "from_x"), ("lat", "from_y"), ("to_lon", "to_x"), ("to_lat", "to_y"))
+        ]
+    )
+    g = DEFAULT_GRID
+    inside = F.col("from_x").between(g.x_min, g.x_max) & F.col("to_x").between(g.x_min, g.x_max)
+    inside &= F.col("from_y").between(g.y_min, g.y_max) & F.col("to_y").between(g.y_min, g.y_max)
+    return squares.filter(inside).groupBy("from_x", "from_y", "to_x", "to_y").agg(F.count(F.lit(1)).alias("trip_rows"))
+
+
 # SQL statements of what these jobs return, for checking them against DuckDB.
 
 _G = DEFAULT_GRID
@@ -228,3 +274,49 @@ fates AS (
 SELECT f.fate, CAST(count(t.fate) AS BIGINT) AS trip_rows
 FROM (VALUES ('bad_point'), ('bad_time'), ('in_grid'), ('outside_grid')) f(fate)
 LEFT JOIN fates t ON t.fate = f.fate GROUP BY f.fate"""
+
+
+EMERGING_HOTSPOTS_SQL = (
+    _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS)
+    + f""",
+counts AS (
+  SELECT {_sql.cell_sql('lon')} AS x, {_sql.cell_sql('lat')} AS y, CAST(month(ts) AS INTEGER) AS z, count(*) AS n
+  FROM pickups GROUP BY ALL
+),
+squares AS (
+  SELECT CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, CAST(z AS INTEGER) AS z
+  FROM range(-7450, -7369) AS a(x), range(4050, 4091) AS b(y), range(1, 13) AS c(z)
+),
+grid AS (SELECT x, y, z, coalesce(n, 0) AS n FROM squares LEFT JOIN counts USING (x, y, z)),
+moments AS (SELECT avg(n) AS mean, stddev_pop(n) AS std FROM grid),
+sums AS (
+  SELECT a.x, a.y, a.z, a.n, sum(b.n) AS s
+  FROM grid a JOIN grid b ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1 GROUP BY ALL
+),
+weighted AS (SELECT *, {_sql.weight_sql(MONTHLY_GRID)} AS w FROM sums),
+scored AS (SELECT weighted.*, {_sql.score_sql('s', 'w', '39852', 'mean', 'std')} AS g FROM weighted, moments)
+SELECT a.x, a.y, CAST(any_value(t.total) AS BIGINT) AS pickup_count, any_value(t.hot) AS hot_months,
+       CAST(sum(CASE WHEN b.g - a.g > 1e-12 THEN 1 WHEN a.g - b.g > 1e-12 THEN -1 ELSE 0 END) AS INTEGER) AS trend
+FROM scored a JOIN scored b ON a.x = b.x AND a.y = b.y AND a.z < b.z
+JOIN (SELECT x, y, sum(n) AS total, CAST(count(*) FILTER (WHERE g >= 1.96) AS INTEGER) AS hot FROM scored GROUP BY x, y) t
+  ON t.x = a.x AND t.y = a.y
+WHERE t.total > 0 GROUP BY a.x, a.y"""
+)
+
+TRIP_FLOWS_SQL = (
+    _sql.with_ctes(_sql.PARSED_TRIPS)
+    + f""",
+ends AS (
+  SELECT lon, lat, regexp_replace(dropoff_point, '[()]', '', 'g') AS d FROM parsed_trips WHERE point_ok
+),
+squares AS (
+  SELECT {_sql.cell_sql('lon')} AS from_x, {_sql.cell_sql('lat')} AS from_y, {_sql.cell_sql('to_lon')} AS to_x, {_sql.cell_sql('to_lat')} AS to_y
+  FROM (SELECT lon, lat, TRY_CAST(regexp_extract(d, '{_sql.POINT_PATTERN}', 1) AS DOUBLE) AS to_lon,
+               TRY_CAST(regexp_extract(d, '{_sql.POINT_PATTERN}', 2) AS DOUBLE) AS to_lat
+        FROM ends WHERE regexp_full_match(d, '{_sql.POINT_PATTERN}'))
+  WHERE isfinite(to_lon) AND isfinite(to_lat)
+)
+SELECT from_x, from_y, to_x, to_y, count(*) AS trip_rows FROM squares
+WHERE from_x BETWEEN -7450 AND -7370 AND to_x BETWEEN -7450 AND -7370
+  AND from_y BETWEEN 4050 AND 4090 AND to_y BETWEEN 4050 AND 4090 GROUP BY ALL"""
+)

@@ -2,76 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.operators import feed as feed_ops
 from heatcube.operators.ingest import parse_trips
 from heatcube.plans.cells import typed_pickups
-from heatcube.sources.tables import TRIPS_SCHEMA, new_run_dir, read_trips
+from heatcube.sources.tables import TRIPS_SCHEMA, new_run_dir, read_if_written, read_trips
 from heatcube.plans import sql_parts as _sql
 
-LOG_SCHEMA = "version BIGINT, batch_id STRING, path STRING"
+LOG_SCHEMA = "version BIGINT, batch_id STRING, bucket INT, path STRING"
 
 
 class TripStore:
     """A current-state trip table keyed by ``trip_id``, kept in a folder.
 
-    Every applied batch writes a complete new version of the table
-    (``v000000001``, ...) and then appends one row to a small log table; a
-    version counts only once its log row exists.  Readers take the newest
-    logged version.  A stop before the log row leaves an unlogged folder that
-    the next apply overwrites, so a restart that re-applies the batch neither
-    loses nor duplicates trips.  Merging keeps, per trip, the row with the
-    greatest ``received_at``: an older or equal delivery changes nothing, so
-    applying a batch twice is harmless.  Each version is read back from
-    storage, which also cuts the lineage between batches.
+    Trips are spread over buckets by a hash of their id.  Applying a batch
+    rewrites only the buckets that it touches, into a folder of the new
+    version, and then adds their paths to a log in one file.  Readers take the
+    newest logged path of every bucket, so a version counts only once it is
+    logged: a stop before that leaves a folder that the next apply replaces,
+    and a restart that applies the batch again neither loses nor duplicates
+    trips.  Per trip the row with the greatest ``received_at`` stays; an older
+    or equal delivery changes nothing.  Choose ``buckets`` so that one holds
+    about a gigabyte; a store keeps the number it began with.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self.buckets = buckets
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
-
-    def latest(self) -> tuple[int, str | None]:
-        log = self._log()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version")).first()
-        if row is None or row["version"] is None:
-            return 0, None
-        return int(row["version"]), row["path"]
-
-    def _table(self, path: str | None) -> DataFrame:
-        if path is None:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("trip_id"), F.lit(self.buckets)).cast("int")
+
+    def _logged(self) -> tuple[int, dict[int, str]]:
+        """The newest version, and where each bucket lies; one row per bucket."""
+        log = read_if_written(self.spark, self.log_path, LOG_SCHEMA)
+        newest = log.groupBy("bucket").agg(F.max("version").alias("version"), F.max_by("path", "version").alias("path")).collect()
+        return max((r["version"] for r in newest), default=0), {r["bucket"]: r["path"] for r in newest}
+
+    def _table(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], TRIPS_SCHEMA)
-        return self.spark.read.schema(TRIPS_SCHEMA).parquet(path)
+        return self.spark.read.schema(TRIPS_SCHEMA).parquet(*paths)
 
     def current(self) -> DataFrame:
         """The current table (empty with the trips schema before the first batch)."""
-        return self._table(self.latest()[1])
+        return self._table(list(self._logged()[1].values()))
 
     def apply(self, batch: DataFrame, batch_id: str) -> int:
         """Merge one batch of delivered rows; returns the new version number."""
-        version, current_path = self.latest()
+        version, paths = self._logged()
         version += 1
-        path = f"{self.root}/v{version:09d}"
-        merged = feed_ops.merge_latest(self._table(current_path), batch)
-        merged.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, batch_id, path)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        touched = sorted(r[0] for r in batch.select(self._bucket()).distinct().collect())
+        merged = feed_ops.merge_latest(self._table([paths[b] for b in touched if b in paths]), batch)
+        folder = f"{self.root}/v{version:09d}"
+        merged.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        entries = [(version, batch_id, b, f"{folder}/bucket={b}") for b in touched]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
 
-def upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole feed into a fresh store and return the current table."""
-    store = TripStore(spark, new_run_dir(spark, "trip-store"))
+def upsert_trips(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the store at ``store_dir`` (a new one by default); returns the current table."""
+    store = TripStore(spark, store_dir or new_run_dir(spark, "trip-store"))
     store.apply(read_trips(spark, tables_dir), "feed")
     return store.current()
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcube.functions.cells import cell_index, day_of_month, day_of_year_31
+from heatcube.functions.cells import cell_index, day_of_year_31
 from heatcube.grid import BOUND_COLUMNS, DAY_OF_YEAR
 from heatcube.operators import gistar
 from heatcube.operators.containment import bin_zones, join_points_to_zones
@@ -21,13 +21,19 @@ from heatcube.plans import sql_parts as _sql
 
 
 def grid_cell_counts(pickups: DataFrame, grids: DataFrame) -> DataFrame:
-    """``grid_id, bounds..., x, y, z, pickup_count`` for every grid and occupied cell."""
-    cells = pickups.select(
-        cell_index(F.col("lon")).alias("x"),
-        cell_index(F.col("lat")).alias("y"),
-        day_of_month(F.col("ts")).alias("dom"),
-        day_of_year_31(F.col("ts")).alias("doy"),
-    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    """``grid_id, bounds..., x, y, z, pickup_count`` for every grid and occupied cell.
+
+    Pickups are counted per square and day of the year before they meet the
+    grids, so the join sees the small cube and not the feed.
+    """
+    doy = day_of_year_31(F.col("ts"))
+    cells = (
+        pickups.select(cell_index(F.col("lon")).alias("x"), cell_index(F.col("lat")).alias("y"), doy.alias("doy"))
+        .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("x", "y", "doy")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("dom", ((F.col("doy") - 1) % 31 + 1).cast("int"))
+    )
     as_points = cells.withColumns({"lon": F.col("x").cast("double"), "lat": F.col("y").cast("double")})
     boxes = grids.select(
         F.col("grid_id").alias("zone_id"),
@@ -37,7 +43,7 @@ def grid_cell_counts(pickups: DataFrame, grids: DataFrame) -> DataFrame:
         F.col("y_max").cast("double").alias("max_y"),
     )
     bins = bin_zones(boxes, base_bin=1.0)
-    pairs = join_points_to_zones(as_points.select("x", "y", "dom", "doy", "lon", "lat"), bins, base_bin=1.0)
+    pairs = join_points_to_zones(as_points.select("x", "y", "dom", "doy", "n", "lon", "lat"), bins, base_bin=1.0)
     grid_info = grids.select("grid_id", "z_axis", *BOUND_COLUMNS)
     if bins.broadcast:
         grid_info = F.broadcast(grid_info)
@@ -47,7 +53,7 @@ def grid_cell_counts(pickups: DataFrame, grids: DataFrame) -> DataFrame:
     return (
         tagged.filter(F.col("z").between(F.col("z_min"), F.col("z_max")))
         .groupBy("grid_id", *BOUND_COLUMNS, "x", "y", "z")
-        .agg(F.count(F.lit(1)).alias("pickup_count"))
+        .agg(F.sum("n").alias("pickup_count"))
     )
 
 

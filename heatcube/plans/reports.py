@@ -12,12 +12,16 @@ arguments stops the rest of its line.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatcube.plans.jobs import HOT_CELLS_SCHEMA, HOT_ZONES_SCHEMA, read_result, run_hot_cell_analysis, run_hot_zone_analysis
 from heatcube.sources.tables import new_run_dir, read_report_requests, table_path
 
+LOG = logging.getLogger(__name__)
+
 HOT_ZONE = "hotzoneanalysis"
 HOT_CELL = "hotcellanalysis"
 ARITY = {HOT_ZONE: 2, HOT_CELL: 1}
@@ -132,14 +136,15 @@ def run_planned(spark: SparkSession, planned: DataFrame, tables_dir: str, output
                 written = read_result(spark, target, HOT_CELLS_SCHEMA).count()
             results.append((rid, idx, path, "written", written))
         except Exception:
+            LOG.exception("report run %s of line %s failed", idx, rid)
             failed_lines.add(rid)
             results.append((rid, idx, path, "failed", None))
     return spark.createDataFrame(results, REPORT_SCHEMA)
 
 
-def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all report command lines over the folder's tables into a fresh output area."""
-    output_root = new_run_dir(spark, "reports")
+def run_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Run all report command lines over the folder's tables; a rerun with the same ``out`` replaces the outputs."""
+    output_root = out or new_run_dir(spark, "reports")
     return run_planned(spark, plan_report_runs(spark, tables_dir), tables_dir, output_root)
 
 

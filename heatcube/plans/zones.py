@@ -9,7 +9,8 @@ from heatcube.operators import zones as zone_ops
 from heatcube.operators.containment import bin_zones, join_points_to_zones, points_in_rectangle as in_box
 from heatcube.operators.feed import latest_versions
 from heatcube.operators.ingest import ingest_zones, parse_points, valid_points
-from heatcube.plans.cells import typed_pickups
+from heatcube.plans.cells import hot_cells, typed_pickups
+from heatcube.functions.cells import cell_floor
 from heatcube.functions.parsing import with_rectangle
 from heatcube.sources.tables import read_trips, read_zones
 from heatcube.plans import sql_parts as _sql
@@ -78,6 +79,16 @@ def zone_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_ops.zone_distinct_trips(points, typed_zones(spark, tables_dir))
 
 
+def zone_cell_overlap(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """``rectangle, rank, x, y, z``: the k hottest cells whose square each rectangle touches."""
+    hot = hot_cells(spark, tables_dir, k).select("rank", "x", "y", "z")
+    zones = typed_zones(spark, tables_dir).select("rectangle", "min_x", "min_y", "max_x", "max_y").distinct()
+    touches = F.col("x").between(cell_floor(F.col("min_x")), cell_floor(F.col("max_x")))
+    touches &= F.col("y").between(cell_floor(F.col("min_y")), cell_floor(F.col("max_y")))
+    # k rows at most are broadcast.
+    return zones.join(F.broadcast(hot), touches).select("rectangle", "rank", "x", "y", "z")
+
+
 def box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_ops.box_counts(pickup_points(spark, tables_dir), typed_zones(spark, tables_dir))
 
@@ -90,7 +101,7 @@ def trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's latest pickup point with the ids of all zones holding it."""
     # Three narrow columns: one aggregation by trip id beats a selective second pass.
     latest = latest_versions(
-        read_trips(spark, tables_dir, ("trip_id", "received_at", "pickup_point")), narrow_first=False
+        read_trips(spark, tables_dir, ("trip_id", "received_at", "pickup_point"))
     )
     points = parse_points(latest).filter("point_ok").select("trip_id", "lon", "lat")
     return zone_ops.trip_zone_ids(points, typed_zones(spark, tables_dir))
@@ -162,3 +173,12 @@ SELECT p.trip_id, p.lon, p.lat,
        coalesce(list_sort(list_distinct(list(z.zone_id) FILTER (WHERE z.zone_id IS NOT NULL))), []) AS zone_ids
 FROM latest p LEFT JOIN good_zones z ON {_sql.INSIDE}
 WHERE p.point_ok GROUP BY p.trip_id, p.lon, p.lat"""
+
+
+ZONE_CELL_OVERLAP_SQL = f"""
+WITH hot AS ({_sql.hot_cells_sql()}),{_sql.PARSED_ZONES},
+boxes AS (
+  SELECT DISTINCT rectangle, {", ".join(f"floor(({c} - {c} % 1e-2) / 1e-2 + 0.5) - CASE WHEN {c} % 1e-2 < 0 THEN 1 ELSE 0 END AS {n}" for c, n in (("min_x", "x0"), ("max_x", "x1"), ("min_y", "y0"), ("max_y", "y1")))}
+  FROM good_zones
+)
+SELECT rectangle, rank, x, y, z FROM boxes JOIN hot ON x BETWEEN x0 AND x1 AND y BETWEEN y0 AND y1"""

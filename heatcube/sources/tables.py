@@ -8,8 +8,11 @@ for zones); those readers keep every field as text, exactly as delivered.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,6 +67,16 @@ SCHEMAS = {
 }
 
 
+#: Delimited text whose fields come back exactly as they were written:
+#: quotes are doubled inside quoted fields, which may hold line breaks.
+TEXT_AS_IS = {
+    "header": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -74,21 +87,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
+    """Share the work on a table that arrives as one split among all cores.
 
-    A large table arrives in many splits and is returned unchanged (no
-    shuffle).  A small table stored as one unsplittable file would otherwise
-    parse in a single task; a round-robin exchange of just the selected
-    columns lets every core share the parsing.
+    The exchange moves one file split at most; a larger table is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_trips(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """The trip feed; with ``columns``, only those, spread over the cluster's cores."""
+    """The trip feed; with ``columns``, only those, and a single split spread over all cores."""
     trips = read_table(spark, tables_dir, "trips")
     if columns is None:
         return trips
@@ -111,41 +120,39 @@ def read_trip_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless ``;``-separated trip feed; every field stays text.
 
     Only the pickup time (field 1) and pickup point (field 5) are used by the
-    analyses; the other fields are kept under neutral names.
+    analyses.
     """
-    fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(12)]
-    raw = spark.read.schema(T.StructType(fields)).option("sep", ";").option("header", "false").csv(path)
+    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(10)])
+    raw = spark.read.schema(fields).options(**TEXT_AS_IS, sep=";", multiLine="true").csv(path)
     return raw.selectExpr("_c1 AS pickup_time", "_c5 AS pickup_point")
 
 
 def read_rectangle_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read one rectangle per line; commas stay inside the single text field."""
-    return (
-        spark.read.schema("rectangle STRING")
-        .option("sep", "\t")
-        .option("header", "false")
-        .csv(path)
-    )
+    """Read one rectangle per record; commas stay inside the single text field."""
+    return spark.read.schema("rectangle STRING").options(**TEXT_AS_IS, sep="\t", multiLine="true").csv(path)
 
 
 def write_result_csv(df: DataFrame, path: str) -> None:
     """Write a result as headerless comma-separated text, replacing ``path`` whole.
 
     One output file keeps the rows in the DataFrame's order; results written
-    this way are small (ranked top-k lists, one row per rectangle).
+    this way are small (ranked top-k lists, one row per rectangle).  Text is
+    written as it is, outer white space included.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", "false").csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**TEXT_AS_IS).csv(path)
 
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stores and intermediate tables go here so that any
-    executor can read them back after a failure.
+    executor can read them back after a failure.  A session that runs in one
+    process on one machine may leave it unset and gets a temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="heatcube-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return configured.rstrip("/")
@@ -156,6 +163,30 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    The copy survives lost executors, and its known size lets Spark choose
+    between broadcasting and shuffling it in the joins that follow.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing was written there yet.
+
+    Any other failure to read is raised, so it is never taken for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def glob_for_file(path: str) -> str:
     """A glob that matches exactly ``path``.
 

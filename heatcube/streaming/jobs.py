@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the trip feed.
 
-The feed is read with the file source (a folder or glob of Parquet files,
-arriving in ``received_at`` order) and a declared schema.  Progress lives in
+The feed is read with the file source (a folder or glob of Parquet files) and
+a declared schema.  Progress lives in
 a checkpoint folder, so a stopped query resumes where it left off.  Sinks are
 written from ``foreachBatch`` in ways that make a replayed batch harmless:
 
@@ -11,7 +11,8 @@ written from ``foreachBatch`` in ways that make a replayed batch harmless:
   their table whole on every batch.
 
 The ``stream_*`` functions consume everything available (``availableNow``)
-and return the result table as written.
+and return the result table as written.  Called again with the same ``out``
+folder they resume there and take only what is new.
 """
 
 from __future__ import annotations
@@ -24,20 +25,24 @@ from heatcube.operators import cube, gistar
 from heatcube.operators.containment import bin_zones, join_points_to_zones
 from heatcube.operators.feed import is_late
 from heatcube.operators.ingest import TRIP_FIELDS, ingest_zones, parse_trips, rejected_rows, typed_rows
-from heatcube.sources.tables import TRIPS_SCHEMA, glob_for_file, new_run_dir, read_zones, table_path
+from heatcube.sources.tables import TRIPS_SCHEMA, glob_for_file, new_run_dir, read_if_written, read_zones, table_path
 from heatcube.plans import sql_parts as _sql
 from heatcube.plans.zones import ZONE_PAIRS
 
-# Arrival-time slack before a window of the daily counts is closed; the feed
-# arrives in received_at order, so this only absorbs ties between batches.
-ARRIVAL_SLACK = "10 minutes"
+#: Input of one micro-batch at most, so that a restart repeats little work.
+BATCH_BYTES = 64 << 30
 
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The trip feed as a stream; ``source`` is a folder, a glob or one file."""
+    """The trip feed as a stream; ``source`` is a folder, a glob or one file.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else ``BATCH_BYTES``.
+    """
     reader = spark.readStream.schema(TRIPS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(glob_for_file(source) if source.endswith(".parquet") else source)
 
 
@@ -53,10 +58,7 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows appended by ``_append_batch`` (all batches), without the batch column."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, path, f"{schema}, batch_id BIGINT").drop("batch_id")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -84,8 +86,8 @@ def ingest_stream(trips: DataFrame, typed_path: str, quarantine_path: str):
     return trips.writeStream.foreachBatch(write)
 
 
-def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-ingest")
+def stream_ingest_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-ingest")
     trips = trip_stream(spark, table_path(tables_dir, "trips"))
     _run(ingest_stream(trips, f"{out}/pickups", f"{out}/quarantine"), f"{out}/_checkpoint")
     return read_appended(spark, f"{out}/pickups", TYPED_SCHEMA)
@@ -107,8 +109,8 @@ def cell_count_stream(trips: DataFrame) -> DataFrame:
     return cube.count_cells(parsed.filter(F.col("point_ok") & F.col("time_ok")), DEFAULT_GRID)
 
 
-def stream_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-cells")
+def stream_cell_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-cells")
     counts = cell_count_stream(trip_stream(spark, table_path(tables_dir, "trips")))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_replace(f"{out}/cells")), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/cells")
@@ -121,8 +123,8 @@ def zone_count_stream(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("count"))
 
 
-def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-zones")
+def stream_zone_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-zones")
     zones = ingest_zones(read_zones(spark, tables_dir))
     counts = zone_count_stream(trip_stream(spark, table_path(tables_dir, "trips")), zones)
     texts = zones.select("zone_id", "rectangle")
@@ -135,9 +137,9 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/zones")
 
 
-def stream_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+def stream_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50, out: str | None = None) -> DataFrame:
     """Cell counts kept as streaming state; the top k is republished after each batch."""
-    out = new_run_dir(spark, "stream-hot-cells")
+    out = out or new_run_dir(spark, "stream-hot-cells")
     counts = cell_count_stream(trip_stream(spark, table_path(tables_dir, "trips")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -151,79 +153,77 @@ def stream_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> DataF
 
 # -- daily zone counts with a lateness allowance ---------------------------
 
+DAILY_SCHEMA = "zone_id BIGINT, pickup_date DATE, count BIGINT"
+ARRIVALS_SCHEMA = "pickup_date DATE, late_rows BIGINT, last_received_at TIMESTAMP_NTZ"
+
 
-def as_instant(wall_clock):
-    """A TIMESTAMP_NTZ read as UTC, for event-time watermarks (which need TIMESTAMP).
+def daily_zone_writer(trips: DataFrame, zones: DataFrame, out: str):
+    """Start-ready writer of on-time counts per zone line and date, and of late tallies.
 
-    Going through epoch microseconds avoids the session time zone, so arrival
-    order is kept across daylight-saving changes.
+    A record is late when it arrives more than 48 hours after its pickup.
+    Each micro-batch stores its own counts under its batch id, and readers sum
+    them.  There is no state to expire, so files may come in any order and a
+    repeated batch replaces only itself.
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    zone_bins = bin_zones(zones)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_trips(batch.select("received_at", "pickup_time", "pickup_point"))
+        valid = parsed.filter("point_ok AND time_ok").withColumn("pickup_date", F.to_date("ts"))
+        pairs = join_points_to_zones(valid.filter(~is_late()), zone_bins)
+        _append_batch(pairs.groupBy("zone_id", "pickup_date").agg(F.count(F.lit(1)).alias("count")), f"{out}/counts", batch_id)
+        arrivals = valid.groupBy("pickup_date").agg(
+            F.count(F.when(is_late(), F.lit(1))).alias("late_rows"), F.max("received_at").alias("last_received_at")
+        )
+        _append_batch(arrivals, f"{out}/arrivals", batch_id)
+
+    return trips.writeStream.foreachBatch(write)
 
 
-def daily_zone_stream(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Changed counts per (kind, zone, pickup date, arrival day), emitted each batch.
+def daily_counts(spark: SparkSession, out: str, zones: DataFrame, feed_ended: bool = False) -> DataFrame:
+    """``rectangle, pickup_date, count`` of the closed days.
 
-    A record is late when it arrives more than 48 hours after its pickup; late
-    records are only tallied per pickup date (kind 'late').  On-time records
-    are counted per zone line and date (kind 'count').  Counts are also keyed
-    by the arrival day, a window on ``received_at`` whose state is dropped once
-    arrivals pass its end: an on-time record of date D arrives by D + 3 days,
-    so once the arrival watermark passes that, the counts of D are final and
-    no state for D remains.  The result depends only on each record's own two
-    times, never on batch boundaries.
+    A day closes once the feed has reached the time by which its last on-time
+    record must have arrived: 48 hours after its end.  When the feed has ended
+    all days are closed.
     """
-    parsed = parse_trips(trips.select("received_at", "pickup_time", "pickup_point")).filter(
-        F.col("point_ok") & F.col("time_ok")
-    ).withColumns({"pickup_date": F.to_date("ts"), "late": is_late()})
-    on_time = join_points_to_zones(parsed.filter(~F.col("late")), bin_zones(zones)).select(
-        F.lit("count").alias("kind"), "zone_id", "pickup_date", "received_at"
-    )
-    late = parsed.filter(F.col("late")).select(
-        F.lit("late").alias("kind"), F.lit(None).cast("long").alias("zone_id"), "pickup_date", "received_at"
-    )
+    counts = read_appended(spark, f"{out}/counts", DAILY_SCHEMA)
+    if not feed_ended:
+        reached = read_appended(spark, f"{out}/arrivals", ARRIVALS_SCHEMA).agg(F.max("last_received_at").alias("reached"))
+        last_on_time = F.date_add("pickup_date", 3).cast("timestamp_ntz")
+        counts = counts.join(F.broadcast(reached), last_on_time < F.col("reached"))  # one row
     return (
-        on_time.unionByName(late)
-        .withColumn("arrival", as_instant(F.col("received_at")))
-        .withWatermark("arrival", ARRIVAL_SLACK)
-        .groupBy("kind", "zone_id", "pickup_date", F.window("arrival", "1 day").alias("arrival_day"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("kind", "zone_id", "pickup_date", F.col("arrival_day.start").alias("arrival_day"), "count")
+        counts.join(zones.select("zone_id", "rectangle"), "zone_id")
+        .groupBy("rectangle", "pickup_date")
+        .agg(F.sum("count").cast("long").alias("count"))
     )
 
 
-def settled(changelog: DataFrame) -> DataFrame:
-    """Latest emitted count per key of a changelog, summed over arrival days."""
-    keys = ["kind", "zone_id", "pickup_date", "arrival_day"]
-    latest = changelog.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.groupBy("kind", "zone_id", "pickup_date").agg(F.sum("count").cast("long").alias("count"))
+def late_tallies(spark: SparkSession, out: str) -> DataFrame:
+    """``pickup_date, late_rows``: the records set aside, per date that has any."""
+    arrivals = read_appended(spark, f"{out}/arrivals", ARRIVALS_SCHEMA)
+    return arrivals.groupBy("pickup_date").agg(F.sum("late_rows").cast("long").alias("late_rows")).filter("late_rows > 0")
 
 
-def stream_daily_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-daily")
+def _consume_daily(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     zones = ingest_zones(read_zones(spark, tables_dir))
-    changes = daily_zone_stream(trip_stream(spark, table_path(tables_dir, "trips")), zones)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(batch, f"{out}/changelog", batch_id)
+    trips = trip_stream(spark, table_path(tables_dir, "trips"))
+    _run(daily_zone_writer(trips, zones, out), f"{out}/_checkpoint")
+    return zones
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
-    totals = settled(spark.read.parquet(f"{out}/changelog"))
-    texts = zones.select("zone_id", "rectangle")
-    return (
-        totals.filter(F.col("kind") == "count")
-        .join(texts, "zone_id")
-        .groupBy("rectangle", "pickup_date")
-        .agg(F.sum("count").cast("long").alias("count"))
-    )
 
+def stream_daily_zone_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Daily counts of on-time pickups per rectangle after the whole feed."""
+    out = out or new_run_dir(spark, "stream-daily")
+    zones = _consume_daily(spark, tables_dir, out)
+    return daily_counts(spark, out, zones, feed_ended=True)
 
-def late_tallies(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The side output: late records per pickup date."""
-    totals = settled(spark.read.parquet(changelog_path))
-    return totals.filter(F.col("kind") == "late").select("pickup_date", F.col("count").alias("late_rows"))
 
+def late_trip_tallies(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Late records per pickup date, as the daily zone stream sets them aside."""
+    out = out or new_run_dir(spark, "stream-daily")
+    _consume_daily(spark, tables_dir, out)
+    return late_tallies(spark, out)
 
 
 # SQL statements of what the streams hold once the whole feed is consumed.
@@ -238,3 +238,7 @@ STREAM_DAILY_ZONE_COUNTS_SQL = ZONE_PAIRS.replace(
 SELECT rectangle, CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS count
 FROM pairs WHERE time_ok AND date_diff('microsecond', ts, received_at) <= {_sql.LATE_MICROS}
 GROUP BY ALL"""
+
+LATE_TRIP_TALLIES_SQL = _sql.with_ctes(_sql.PARSED_TRIPS, _sql.PICKUPS) + f"""
+SELECT CAST(ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS late_rows FROM pickups
+WHERE date_diff('microsecond', ts, received_at) > {_sql.LATE_MICROS} GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 
 from heatcube.operators import feed as feed_ops
 from heatcube.plans.feed import TripStore
@@ -53,19 +54,26 @@ def test_trip_repeats_lists_changed_fields(spark):
     assert 3 not in rows
 
 
-def test_latest_version_paths_agree(spark, odd_dir):
-    trips = spark.read.parquet(f"{odd_dir}/trips.parquet")
-    selected = sorted(feed_ops.latest_versions(trips).collect())
-    whole = sorted(feed_ops.latest_versions(trips, broadcast_ids=0).collect())
-    assert selected == whole
-    assert len(selected) == trips.select("trip_id").distinct().count()
-
-
-def test_repeat_report_paths_agree(spark, small_dir):
-    trips = spark.read.parquet(f"{small_dir}/trips.parquet")
-    selected = sorted(feed_ops.trip_repeats(trips).collect())
-    whole = sorted(feed_ops.trip_repeats(trips, broadcast_ids=0).collect())
-    assert selected == whole and len(selected) > 0
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    store = TripStore(spark, scratch, buckets=8)
+    store.apply(frame(spark, [trip(i, 1, "5.00") for i in range(100)]), "first")
+    before = store._logged()[1]
+    store.apply(frame(spark, [trip(7, 2, "9.00")]), "second")
+    after = store._logged()[1]
+    assert sum(before[b] != after[b] for b in before) == 1
+    current = {r["trip_id"]: r["fare_amount"] for r in store.current().collect()}
+    assert len(current) == 100 and current[7] == "9.00" and current[8] == "5.00"
+
+
+def test_failed_log_read_raises_and_changes_nothing(spark, scratch):
+    store = TripStore(spark, scratch)
+    store.apply(frame(spark, ROWS), "first")
+    log = store.log_path
+    store.log_path = f"missing-store://{scratch}/_log"  # a storage system that cannot be reached
+    with pytest.raises(Exception, match="missing-store"):
+        store.apply(frame(spark, [trip(9, 9, "1.00")]), "second")
+    store.log_path = log
+    assert store.current().count() == 3
 
 
 def test_late_arrivals(spark):

@@ -42,6 +42,10 @@ CASES = {
     "box_counts": (zones.box_counts, zones.BOX_COUNTS_SQL),
     "feed_parse_quality": (feed.feed_parse_quality, feed.FEED_PARSE_QUALITY_SQL),
     "hot_cells_significance": (grids.hot_cells_significance, grids.HOT_CELLS_SIGNIFICANCE_SQL),
+    "emerging_hotspots": (cells.emerging_hotspots, cells.EMERGING_HOTSPOTS_SQL),
+    "trip_flows": (cells.trip_flows, cells.TRIP_FLOWS_SQL),
+    "zone_cell_overlap": (zones.zone_cell_overlap, zones.ZONE_CELL_OVERLAP_SQL),
+    "late_trip_tallies": (streams.late_trip_tallies, streams.LATE_TRIP_TALLIES_SQL),
     "stream_ingest_trips": (streams.stream_ingest_trips, jobs.INGEST_TRIPS_SQL),
     "stream_cell_counts": (streams.stream_cell_counts, cells.CELL_COUNTS_SQL),
     "stream_zone_counts": (streams.stream_zone_counts, streams.STREAM_ZONE_COUNTS_SQL),
@@ -55,6 +59,7 @@ ODD = [
     "cell_counts", "gi_star_scores", "hot_cells", "full_grid_scores", "trip_cells", "grid_coverage",
     "trip_repeats", "late_arrival_counts", "upsert_trips", "quarantine_trips", "quarantine_zones",
     "hot_zone_analysis", "zone_coverage", "trip_zones", "box_counts", "zone_distinct_trips", "feed_parse_quality",
+    "trip_flows", "zone_cell_overlap", "emerging_hotspots", "late_trip_tallies",
 ]
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,15 @@ def test_cell_index_is_float_floor_division(spark):
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE").select("v", cell_index(F.col("v")).alias("i"))
     for r in df.collect():
         assert r["i"] == int(r["v"] // 0.01), r["v"]
+
+
+def test_time_with_trailing_line_break_is_rejected(spark):
+    rows = spark.createDataFrame([("2024-05-01 10:00:00\n",), ("2024-05-01 10:00:00",)], "pickup_time STRING")
+    assert [r["time_ok"] for r in with_time(rows).collect()] == [False, True]
+
+
+def test_long_junk_points_fail_fast(spark):
+    rows = spark.createDataFrame([("9" * 100_000 + ";",), ("1" * 100_000,)], "pickup_point STRING")
+    began = time.monotonic()
+    assert [r["point_ok"] for r in with_point(rows).collect()] == [False, False]
+    assert time.monotonic() - began < 10

@@ -1,5 +1,7 @@
 """Report command lines, the two analyses from raw files, and their outputs."""
 
+import pytest
+
 from heatcube.plans import jobs, reports
 from heatcube.sources.tables import read_rectangle_lines, read_trip_feed_csv, write_result_csv
 
@@ -44,9 +46,7 @@ def test_runs_write_numbered_outputs(spark, small_dir, scratch):
 
 
 def test_hot_cell_analysis_fails_on_malformed_rows(spark, small_dir, scratch):
-    import pytest
-
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed pickup time or point: trip_id="):
         jobs.run_hot_cell_analysis(spark.read.parquet(f"{small_dir}/trips.parquet"), f"{scratch}/cells")
 
 
@@ -63,7 +63,7 @@ def test_analyses_from_delimited_files(spark, scratch):
     with open(f"{scratch}/zones.csv", "w") as fh:
         fh.write("-74.0,40.75,-73.98,40.76\n-73.98,40.76,-74.0,40.75\n-75,40,-74,41\n")
     trips = read_trip_feed_csv(spark, f"{scratch}/trips.csv")
-    zones = read_rectangle_lines(spark, f"{scratch}/zones.csv").selectExpr("monotonically_increasing_id() AS zone_id", "rectangle")
+    zones = read_rectangle_lines(spark, f"{scratch}/zones.csv")
     jobs.run_hot_zone_analysis(trips, zones, f"{scratch}/zones_out")
     got = [tuple(r) for r in jobs.read_result(spark, f"{scratch}/zones_out", jobs.HOT_ZONES_SCHEMA).collect()]
     assert got == [("-73.98,40.76,-74.0,40.75", 3), ("-74.0,40.75,-73.98,40.76", 3), ("-75,40,-74,41", 1)]
@@ -77,3 +77,12 @@ def test_write_replaces_output(spark, scratch):
     write_result_csv(spark.createDataFrame([(1,)], "a INT"), f"{scratch}/o")
     write_result_csv(spark.createDataFrame([(2,)], "a INT"), f"{scratch}/o")
     assert [r[0] for r in spark.read.schema("a INT").csv(f"{scratch}/o").collect()] == [2]
+
+
+def test_rectangle_text_is_written_exactly(spark, scratch):
+    texts = [" 0,0,2,2", "0,0,2,2", "0,0,2,2 ", "0,0,2,2\n", "0,0,\t2,2"]
+    zones = spark.createDataFrame(list(enumerate(texts)), "zone_id BIGINT, rectangle STRING")
+    trips = spark.createDataFrame([("(1,1)",)], "pickup_point STRING")
+    jobs.run_hot_zone_analysis(trips, zones, scratch)
+    got = [tuple(r) for r in jobs.read_result(spark, scratch, jobs.HOT_ZONES_SCHEMA).collect()]
+    assert got == [(t, 1) for t in sorted(texts)]
