@@ -75,10 +75,15 @@ def _blocks(fingerprint: Column) -> Column:
 
 def _anchors(items: DataFrame) -> DataFrame:
     """``shingle, at, length``: each item's rarest shingles, enough that one is in every similar window."""
-    places = items.select("item_id", "length", F.posexplode("shingles").alias("at", "shingle"))
+    places = (
+        items.select("item_id", "length", F.posexplode("shingles").alias("at", "shingle"))
+        .groupBy("item_id", "length", "shingle")
+        .agg(F.min("at").alias("at"))
+    )
     counted = places.join(places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
     ranked = counted.groupBy("item_id", "length").agg(F.array_sort(F.collect_list(F.struct("n", "shingle", "at"))).alias("places"))
-    needed = F.size("places") - F.ceil(F.size("places") * SIMILARITY).cast("int") + 1
+    total = F.col("length") - WIDTH + 1
+    needed = total - F.ceil(total * SIMILARITY).cast("int") + 1
     return (
         ranked.select("length", F.explode(F.slice("places", F.lit(1), needed)).alias("p"))
         .select("p.shingle", "p.at", "length")

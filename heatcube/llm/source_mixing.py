@@ -138,7 +138,7 @@ def place(seen: DataFrame, blocks: int) -> DataFrame:
     block = F.floor((F.col("epoch") - 1 + middle) / F.col("passes") * blocks)
     return (
         seen.withColumns({"before": F.coalesce(before, F.lit(0)), "total": F.sum("tokens").over(group)})
-        .filter(F.col("epoch") - 1 + start < F.col("passes"))
+        .filter((F.col("epoch") <= F.col("passes")) | (F.col("epoch") - 1 + start < F.col("passes")))
         .withColumn("block", F.least(F.lit(blocks - 1), block).cast("int"))
     )
 
