@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from heatcube.operators import gistar
 from heatcube.operators import zones as zone_ops
 from heatcube.operators.containment import bin_zones
 from heatcube.operators.ingest import ingest_zones, valid_points
 from heatcube.plans import cells, feed, grids, zones
+from heatcube.sources.tables import keep
 
 SINGLE_SCAN = {
     "cell_counts": cells.cell_counts,
@@ -29,8 +31,15 @@ def executed_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(SINGLE_SCAN))
-def test_feed_is_read_once_without_pair_loops(spark, small_dir, name):
-    plan = executed_plan(SINGLE_SCAN[name](spark, small_dir))
+def test_feed_is_read_once_without_pair_loops(spark, small_dir, name, monkeypatch):
+    kept = []  # plans of the tables that the query writes on its way
+
+    def recorded(df, label):
+        kept.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, label)
+
+    monkeypatch.setattr(gistar, "keep", recorded)
+    plan = executed_plan(SINGLE_SCAN[name](spark, small_dir)) + "".join(kept)
     assert len(re.findall(r"FileScan parquet [^\n]*trips\.parquet", plan)) == 1
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
@@ -47,10 +56,11 @@ def test_parquet_scan_reads_only_used_columns(spark, small_dir):
     assert schema == "struct<pickup_time:string,pickup_point:string>"
 
 
-def test_zone_filter_reaches_the_reader(spark, small_dir):
-    df = zones.points_in_rectangle(spark, small_dir)
-    assert df.count() >= 0
-    assert "pickup_point" in df._jdf.queryExecution().executedPlan().toString()
+def test_points_in_rectangle_are_those_inside(spark, small_dir):
+    found = zones.points_in_rectangle(spark, small_dir, "-73.98,40.76,-74.00,40.75").select("lon", "lat").collect()
+    every = zones.pickup_points(spark, small_dir).collect()
+    inside = [p for p in every if -74.00 <= p["lon"] <= -73.98 and 40.75 <= p["lat"] <= 40.76]
+    assert sorted(found) == sorted(inside) and 0 < len(found) < len(every)
 
 
 def test_hot_location_holding_a_third_of_the_feed(spark):
@@ -64,12 +74,12 @@ def test_hot_location_holding_a_third_of_the_feed(spark):
     zones_df = ingest_zones(spark.createDataFrame(zone_rows, "zone_id BIGINT, rectangle STRING"))
     bins = bin_zones(zones_df)
     assert bins.broadcast
-    got = {r["rectangle"]: r["count"] for r in zone_ops.hot_zones(points.select("lon", "lat"), zones_df, bins).collect()}
+    got = {r["rectangle"]: r["count"] for r in zone_ops.hot_zones(points.select("lon", "lat"), zones_df).collect()}
     pts = [tuple(map(float, t.strip("()").split(","))) for _, t in rows]
     for _, text in zone_rows:
         x1, y1, x2, y2 = map(float, text.split(","))
         expected = sum(1 for lo, la in pts if min(x1, x2) <= lo <= max(x1, x2) and min(y1, y2) <= la <= max(y1, y2))
         assert got.get(text, 0) == expected
-    plan = executed_plan(zone_ops.hot_zones(points.select("lon", "lat"), zones_df, bins))
+    plan = executed_plan(zone_ops.hot_zones(points.select("lon", "lat"), zones_df))
     # The pickups are never shuffled: the only exchanges carry zone counts.
     assert "BroadcastHashJoin" in plan
