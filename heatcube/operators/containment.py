@@ -210,5 +210,5 @@ def inside_some_zone(zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> Column:
 
 
 def points_in_rectangle(points: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float) -> DataFrame:
-    """Range filter for one rectangle; plain column bounds reach the parquet reader."""
+    """Range filter for one rectangle, edges included."""
     return points.filter(F.col("lon").between(min_x, max_x) & F.col("lat").between(min_y, max_y))
