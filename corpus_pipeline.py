@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.llm.benchmark_leaks import find_leaks
-from heatcube.llm.common import keep, read
+from heatcube.llm.common import read
 from heatcube.llm.language_id import UNDETERMINED, identify, train
 from heatcube.llm.near_duplicates import near_duplicates
 from heatcube.llm.source_mixing import mix
 from heatcube.llm.token_files import stored_tokens
+from heatcube.sources.tables import keep
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcube.sources.tables import new_run_dir, table_path
+from heatcube.sources.tables import table_path
 
 #: One run of the six ASCII white-space characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -18,14 +18,3 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def text_of(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
-
-
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    The copy survives lost executors, and its known size lets Spark choose
-    between broadcasting and shuffling it in the joins that follow.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

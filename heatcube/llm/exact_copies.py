@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcube.llm.common import WHITE_SPACE, keep, read, text_of
+from heatcube.llm.common import WHITE_SPACE, read, text_of
+from heatcube.sources.tables import keep
 
 PREFIX_CHARS = 256
 

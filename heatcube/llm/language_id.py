@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatcube.llm.common import keep, read, text_of
+from heatcube.llm.common import read
 from heatcube.llm.token_counts import runs
+from heatcube.sources.tables import keep
 
 #: Families of common languages; any other language is a family of its own.
 FAMILIES = {

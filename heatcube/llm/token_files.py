@@ -34,10 +34,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatcube.llm.common import keep, read, text_of
+from heatcube.llm.common import read, text_of
 from heatcube.llm.pieces import PieceTable
 from heatcube.llm.token_counts import runs
-from heatcube.sources.tables import new_run_dir
+from heatcube.sources.tables import keep, new_run_dir
 
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E

@@ -26,8 +26,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcube.llm.common import keep, read
-from heatcube.sources.tables import new_run_dir
+from heatcube.llm.common import read
+from heatcube.sources.tables import keep, new_run_dir
 
 #: Payloads shorter than this are stored each time.
 LEAST_SHARED_BYTES = 1000
