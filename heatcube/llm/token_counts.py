@@ -26,7 +26,7 @@ from heatcube.llm.common import read, text_of
 from heatcube.llm.pieces import PieceTable
 
 #: Bytes of text that one vectorised run takes, at least one document.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 #: Characters in a chunk.
 CHUNK = 512
 
