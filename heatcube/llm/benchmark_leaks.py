@@ -5,8 +5,9 @@ SimHash of their words; an index over blocks of the fingerprint finds every
 item within a fixed Hamming distance of a window, and the exact weighted
 similarity of their word shingles decides.
 
-A window without any of an item's rarest shingles cannot be similar enough,
-so only the windows that line up with one of those are fingerprinted.
+A window without any of an item's rarest shingles cannot be similar enough, in
+whatever order the item's parts stand.  So only the windows that hold one of
+those, and enough of the item's shingles in all, are fingerprinted.
 """
 
 from __future__ import annotations
@@ -75,20 +76,49 @@ def _blocks(fingerprint: Column) -> Column:
 
 
 def _anchors(items: DataFrame) -> DataFrame:
-    """``shingle, at, length``: each item's rarest shingles, enough that one is in every similar window."""
-    places = (
-        items.select("item_id", "length", F.posexplode("shingles").alias("at", "shingle"))
-        .groupBy("item_id", "length", "shingle")
-        .agg(F.min("at").alias("at"))
-    )
-    counted = places.join(places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
-    ranked = counted.groupBy("item_id", "length").agg(F.array_sort(F.collect_list(F.struct("n", "shingle", "at"))).alias("places"))
+    """``shingle, length, known, rare`` for each of an item's rarest shingles.
+
+    ``known`` has the item's distinct shingles, and ``rare`` the rarest of
+    them, enough that one is in every similar window.
+    """
+    held = items.select("item_id", "length", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    counted = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+    ranked = counted.groupBy("item_id", "length").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     total = F.col("length") - WIDTH + 1
     needed = total - F.ceil(total * SIMILARITY).cast("int") + 1
     return (
-        ranked.select("length", F.explode(F.slice("places", F.lit(1), needed)).alias("p"))
-        .select("p.shingle", "p.at", "length")
+        ranked.select("length", F.col("ranked.shingle").alias("known"))
         .distinct()
+        .withColumn("rare", F.slice("known", F.lit(1), needed))
+        .select(F.explode("rare").alias("shingle"), "length", "known", "rare")
+    )
+
+
+def _windows(hits: DataFrame) -> DataFrame:
+    """``doc_id, start_word, length, window``: places around rare shingles that share enough with the item.
+
+    ``hits`` has the words from ``low`` on, as far as a window with the rare
+    shingle at ``place`` reaches.  A window with several rare
+    shingles is taken at the first of them only.
+    """
+    total = F.col("length") - WIDTH + 1
+    before = F.slice("near", F.lit(1), F.col("place") - F.col("low"))
+    taken = F.array_max(F.transform(before, lambda s, i: F.when(F.array_contains("rare", s), i + 1).otherwise(0)))
+    shared = F.transform("near", lambda s: F.array_contains("known", s))
+
+    def enough(i: Column) -> Column:
+        own = F.slice("shared", i + 1, total)
+        return F.size(F.array_remove(own, False)) * (1 + SIMILARITY) >= (F.size(own) + total) * SIMILARITY - 1e-9
+
+    def window(i: Column) -> Column:
+        return F.struct((F.col("low") + i).alias("start_word"), F.slice("words", i + 1, F.col("length")).alias("window"))
+
+    starts = F.filter(F.sequence("first", F.col("place") - F.col("low")), enough)
+    return (
+        hits.withColumn("near", shingles(F.col("words")))
+        .withColumns({"first": F.coalesce(taken, F.lit(0)), "shared": shared})
+        .select("doc_id", "length", F.explode(F.transform(starts, window)).alias("w"))
+        .select("doc_id", "w.start_word", "length", "w.window")
     )
 
 
@@ -115,23 +145,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", words_of().alias("words"))
     placed = texts.select("doc_id", "words", F.posexplode(shingles(F.col("words"))).alias("place", "shingle"))
-    start = F.greatest(F.lit(0), F.col("place") - F.col("at"))
+    low = F.greatest(F.lit(0), F.col("place") - F.col("length") + WIDTH)
+    reach = F.col("place") - low + F.col("length")
 
     def in_parts(table: DataFrame, key: str) -> list[DataFrame]:
         parts = -(-table.count() // BROADCAST_ROWS)
         return [table.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == i) for i in range(parts)] or [table]
 
-    # The window's words leave the join with the hit, so no text is shuffled.
-    windows = reduce(
+    # The words around a hit leave the join with it, so no text is shuffled.
+    hits = reduce(
         DataFrame.union,
         [
             placed.join(F.broadcast(part), "shingle").select(
-                "doc_id", start.alias("start_word"), "length", F.slice("words", start + 1, F.col("length")).alias("window")
+                "doc_id", "place", low.alias("low"), "length", "known", "rare",
+                F.slice("words", low + 1, reach).alias("words"),
             )
             for part in in_parts(anchors, "shingle")
         ],
     )
-    windows = windows.groupBy("doc_id", "start_word", "length").agg(F.first("window").alias("window"))
+    # Kept, so that Spark cuts the words once for each hit and not for each window.
+    windows = _windows(keep(hits, "leak-hits")).groupBy("doc_id", "start_word", "length").agg(F.first("window").alias("window"))
     marked = keep(
         windows.select(
             "doc_id", "start_word", "length", shingles(F.col("window")).alias("own"), simhash(F.col("window")).alias("mark")
