@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across a corpus, by windows of three lines.
+"""Removal of passages that repeat across a corpus, by windows of three sentences.
 
-Each three consecutive lines are hashed together.  A window seen before, in
-an earlier document or higher up in the same one, covers its three lines;
-the covered lines of all windows are merged and removed.
+Lines are cut at sentence ends, and a line without one is a single unit.  Each
+three consecutive units are hashed together.  A window seen before, in an
+earlier document or higher up in the same one, covers its three units; the
+covered units of all windows are merged and removed.
 """
 
 from __future__ import annotations
@@ -14,16 +15,28 @@ from heatcube.llm.common import read, text_of
 from heatcube.sources.tables import keep
 
 LINE_BREAK = r"\r\n|\r|\n"
+#: Places between two sentences.  Initials such as "J. R." end none.
+SENTENCE_END = r"""(?=\x20)(?<=[\p{L}\p{N}]{2}[.!?…]["'”’»)\]]{0,2})|(?<=[。！？])(?=[^\s。！？」』”])"""
 
 
-def _filled(lines: Column) -> Column:
-    """Positions and trimmed texts of the lines that are not blank."""
-    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
+def _units(text: Column) -> Column:
+    """``line, part, text`` of each sentence, with the number of its line and its place there."""
+    def parts(line: Column, i: Column) -> Column:
+        return F.transform(
+            F.split(line, SENTENCE_END), lambda part, k: F.struct(i.alias("line"), k.alias("part"), part.alias("text"))
+        )
+
+    return F.flatten(F.transform(F.split(text, LINE_BREAK), parts))
+
+
+def _filled(units: Column) -> Column:
+    """Positions and trimmed texts of the units that are not blank."""
+    numbered = F.transform(units, lambda unit, i: F.struct(i.alias("at"), F.trim(unit["text"]).alias("line")))
     return F.filter(numbered, lambda x: x["line"] != "")
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, second, third, key``: the lines of each window and its 128-bit hash."""
+    """``doc_id, first, second, third, key``: the units of each window and its 128-bit hash."""
     def window(i: Column) -> Column:
         a, b, c = (F.get("filled", i + k) for k in range(3))
         texts = [x["line"] for x in (a, b, c)]
@@ -34,7 +47,7 @@ def _windows(docs: DataFrame) -> DataFrame:
 
     starts = F.when(F.size("filled") >= 3, F.sequence(F.lit(0), F.size("filled") - 3))
     return (
-        docs.select("doc_id", _filled(F.split(text_of(), LINE_BREAK)).alias("filled"))
+        docs.select("doc_id", _filled(_units(text_of())).alias("filled"))
         .select("doc_id", F.explode(F.transform(starts, window)).alias("w"))
         .select("doc_id", "w.*")
     )
@@ -44,9 +57,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_lines, n_removed, removed_lines`` for each row.
 
     The first occurrence of a window, by ``doc_id`` and then position, stays.
-    Lines are compared without the spaces around them.  Blank lines belong to
-    no window and stay.  Texts with fewer than three filled lines are returned
-    as they are, and a null text as an empty one.  Rows without a ``doc_id``
+    Sentences are compared without the spaces around them.  Blank lines belong
+    to no window and stay.  ``removed_lines`` has the lines of which nothing is
+    left; others may have lost some sentences.  Texts with fewer than three
+    sentences or lines are returned as they are, and a null text as an empty one.  Rows without a ``doc_id``
     are left out; rows that repeat one count as the same place.
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
@@ -63,26 +77,30 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .filter(place > F.col("origin"))
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(F.array("first", "second", "third"))).alias("covered"))
-        .select("doc_id", F.array_sort(F.array_distinct("covered")).alias("removed_lines"))
+        .select("doc_id", F.array_distinct("covered").alias("covered"))
     )
-    lines = F.split(text_of(), LINE_BREAK)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    none = F.array().cast("array<int>")
-    # Lines to remove grow with the corpus, so the texts always meet them in a merge join.
-    return (
-        docs.join(covered.hint("merge"), "doc_id", "left")
-        .select("doc_id", text_of().alias("text"), lines.alias("lines"), F.coalesce("removed_lines", none).alias("removed_lines"))
-        .select(
-            "doc_id",
-            F.when(F.size("removed_lines") == 0, F.col("text"))
-            .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
-            .alias("text"),
-            F.size("lines").alias("n_lines"),
-            F.size("removed_lines").alias("n_removed"),
-            "removed_lines",
-        )
+    # Positions to remove grow with the corpus, so the texts always meet them in a merge join.
+    found = docs.join(covered.hint("merge"), "doc_id", "left").select("doc_id", text_of().alias("text"), "covered")
+    cut = found.withColumn("units", F.when(F.col("covered").isNotNull(), _units(F.col("text")))).withColumn(
+        "kept", F.array_except(F.sequence(F.lit(0), F.size("units") - 1), "covered")
     )
 
+    def piece(at: Column, i: Column) -> Column:
+        unit, last = F.get("units", at), F.get("units", F.get("kept", i - 1))
+        same_line = (i > 0) & (unit["line"] == last["line"])
+        text = F.when(same_line | (unit["part"] == 0), unit["text"]).otherwise(F.ltrim(unit["text"]))
+        return F.concat(F.when(same_line | (i == 0), "").otherwise("\n"), text)
+
+    n_lines = F.size(F.split("text", LINE_BREAK))
+    left = F.transform("kept", lambda at: F.get("units", at)["line"])
+    removed = F.when(F.col("covered").isNotNull(), F.array_except(F.sequence(F.lit(0), n_lines - 1), left))
+    return cut.select(
+        "doc_id",
+        F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform("kept", piece), "")).alias("text"),
+        n_lines.alias("n_lines"),
+        F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
+    ).select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
+
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
