@@ -3,7 +3,7 @@
 Candidate strings are scanned with a sliding window.  The window's character
 counts are updated by the one character that enters and the one that leaves,
 and its Shannon entropy follows from them.  Each character class (hex digits,
-Base64 characters) has its own threshold.
+Base32 and Base64 characters) has its own threshold.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Character classes of random strings: kind, candidate pattern, alphabet, and
 #: the bits per character that some window must reach.
 CLASSES = (
-    ("random_hex", r"(?<![0-9A-Za-z])[0-9a-f]{20,}+(?![0-9A-Za-z])", "0123456789abcdef", 3.0),
+    ("random_hex", r"(?<![0-9A-Za-z])(?:[0-9a-f]{20,}+|[0-9A-F]{20,}+)(?![0-9A-Za-z])", "0123456789abcdefABCDEF", 3.0),
+    ("random_base32", r"(?<![0-9A-Za-z])[A-Z2-7]{20,}+(?![0-9A-Za-z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 3.5),
     ("random_base64", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", BASE64, 3.9),
 )
 #: Harmless candidates: UUIDs, words and short numbers joined by dashes, slashes
@@ -165,9 +166,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     spans = [
         _random_spans(text, F.col("base_spans"), len(FORMATS) + i, *parts) for i, parts in enumerate(CLASSES)
     ]
-    # A string of hex digits is also one of Base64 characters; the first class keeps it.
-    later = F.filter(spans[1], lambda s: ~F.exists(spans[0], lambda h: (h["start"] < s["end"]) & (s["start"] < h["end"])))
-    return docs.withColumn("random_spans", F.array_sort(F.concat(spans[0], later)))
+    docs = docs.withColumn("random_spans", spans[0])
+    # A string of hex digits is also one of Base64 characters; the first class that finds it keeps it.
+    for found in spans[1:]:
+        later = F.filter(found, lambda s: ~F.exists("random_spans", lambda h: (h["start"] < s["end"]) & (s["start"] < h["end"])))
+        docs = docs.withColumn("random_spans", F.array_sort(F.concat("random_spans", later)))
+    return docs
 
 
 def joined(spans: Column) -> Column:
