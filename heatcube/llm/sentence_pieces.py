@@ -3,18 +3,19 @@
 A text starts as single characters.  An agenda holds the adjacent pairs that
 make a piece of the vocabulary, best score first and leftmost among equals.
 The best pair is merged and its new neighbours enter the agenda, until it is
-empty.  No piece goes on past the end of a word, so each distinct word of an
-Arrow batch runs through the agenda once, and texts are put together from the
-ids of their words.
+empty.  Two characters that stand together in no piece are never merged, so
+texts are cut there.  Each distinct part of an Arrow batch, mostly a word, runs
+through the agenda once, and texts are put together from the ids of their words.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,16 @@ class PieceEncoder:
         plain = self.library.normalize(" ｆ  a\n") == f"{SPACE}{SPACE}ｆ{SPACE}{SPACE}a\n"
         if across or not plain or not all(map(self.library.is_byte, self.bytes)) or any(map(self.library.is_unused, range(size))):
             raise ValueError(f"not a merge-type model that keeps texts as they are and falls back to bytes: {path}")
-        # Bytes of ASCII characters that no longer piece contains: words can be cut on both sides of them.
-        joined = set(chain.from_iterable(name for name in self.ids if len(name) > 1))
-        self.alone = np.array([b < 128 and b != 32 and chr(b) not in joined for b in range(256)])
-        self.known: dict[str, list[int]] = {}
-
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word, in which spaces are written as ``SPACE``."""
+        # Whether a text can be cut between two bytes: ASCII characters that are neighbours in no piece, and any before a space.
+        self.cuts = np.zeros((256, 256), dtype=bool)
+        self.cuts[:128, :128] = self.cuts[:, 32] = True
+        for a, b in set(chain.from_iterable(pairwise(name.replace(SPACE, " ")) for name in self.ids)):
+            if a < "\x80" and b < "\x80":
+                self.cuts[ord(a), ord(b)] = False
+        self.known: dict[str, bytes] = {}
+
+    def merge(self, word: str) -> bytes:
+        """The 32-bit ids of one word, in which spaces are written as ``SPACE``."""
         ranks = self.ranks
         parts: list[str] = list(word)
         count = len(parts)
@@ -77,13 +81,13 @@ class PieceEncoder:
             leader = before[left]
             if leader >= 0 and (new := parts[leader] + pair) in ranks:
                 heappush(agenda, (ranks[new], leader, new))
-        found = []
+        found = array("i")
         for part in filter(None, parts):
             own = self.ids.get(part)
-            found += [own] if own is not None else [self.bytes[b] for b in part.encode()]
-        return found
+            found.extend([self.bytes[b] for b in part.encode()] if own is None else [own])
+        return found.tobytes()
 
-    def word_ids(self, words: list[str]) -> list[list[int]]:
+    def word_ids(self, words: list[str]) -> list[bytes]:
         found = []
         for word in words:
             ids = self.known.get(word)
@@ -105,17 +109,16 @@ class PieceEncoder:
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
         raw, ends = np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
-        spaces, alone = raw == 32, self.alone[raw]
-        begins = alone.copy()
-        begins[1:] |= (spaces[1:] & ~spaces[:-1]) | alone[:-1]
+        begins = np.empty(len(raw), dtype=bool)
+        begins[1:] = self.cuts.ravel()[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
         begins[ends[:-1][ends[:-1] < len(raw)]] = True
         starts = np.flatnonzero(begins)
         cuts = np.append(starts, len(raw)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(raw)).dictionary_encode()
 
         own = self.word_ids(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
-        ids = np.fromiter(chain.from_iterable(own), dtype=np.int32, count=int(lengths.sum()))
+        lengths = np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
+        ids = np.frombuffer(b"".join(own), dtype=np.int32)
         codes = words.indices.to_numpy()
         counts = lengths[codes]
         word_ends = np.append(0, np.cumsum(counts))
@@ -162,7 +165,9 @@ def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _encoder(model_path).library
         for batch in batches:
-            texts = pa.array([library.decode(ids) if ids else "" for ids in map(pa.ListScalar.as_py, batch["ids"])], pa.string())
+            ids, ends = batch["ids"].flatten().to_numpy(), np.asarray(batch["ids"].offsets)
+            parts = [ids[start:end].tolist() for start, end in pairwise(ends - ends[0])]
+            texts = pa.array([library.decode(own) if own else "" for own in parts], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     return carried.mapInArrow(decode, f"{carried.schema.simpleString()[7:-1]}, text: string")
