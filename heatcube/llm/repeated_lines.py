@@ -8,49 +8,83 @@ covered units of all windows are merged and removed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.llm.common import read, text_of
+from heatcube.llm.token_counts import runs
 from heatcube.sources.tables import keep
 
 LINE_BREAK = r"\r\n|\r|\n"
-#: Places between two sentences.  Initials such as "J. R." end none.
-SENTENCE_END = r"""(?=\x20)(?<=[\p{L}\p{N}]{2}[.!?…]["'”’»)\]]{0,2})|(?<=[。！？])(?=[^\s。！？」』”])"""
+#: A line break, or the end of a sentence inside a line.  Initials such as "J. R." end none.
+UNIT_END = re.compile(
+    LINE_BREAK + r"""|[.!?…](?<=[^\W_]{2}.)["'”’»)\]]{0,2}(?=\x20)|[。！？](?=[^\s。！？」』”])"""
+)
+#: Odd factors that tell the three places of a window apart.
+PLACES = np.array([xxhash.xxh3_64_intdigest(b"window", seed=i) | 1 for i in range(3)], dtype=np.uint64)
+WINDOWS = "first int, second int, third int, x long, y long"
 
 
-def _units(text: Column) -> Column:
-    """``line, part, text`` of each sentence, with the number of its line and its place there."""
-    def parts(line: Column, i: Column) -> Column:
-        return F.transform(
-            F.split(line, SENTENCE_END), lambda part, k: F.struct(i.alias("line"), k.alias("part"), part.alias("text"))
-        )
-
-    return F.flatten(F.transform(F.split(text, LINE_BREAK), parts))
-
-
-def _filled(units: Column) -> Column:
-    """Positions and trimmed texts of the units that are not blank."""
-    numbered = F.transform(units, lambda unit, i: F.struct(i.alias("at"), F.trim(unit["text"]).alias("line")))
-    return F.filter(numbered, lambda x: x["line"] != "")
+def cut(text: str) -> list[tuple[int, int, int]]:
+    """The number of its line, start and end of each unit, line breaks left out."""
+    units, line, start = [], 0, 0
+    for found in UNIT_END.finditer(text):
+        breaks = found[0][0] in "\r\n"
+        units.append((line, start, found.start() if breaks else found.end()))
+        line, start = line + breaks, found.end()
+    return [*units, (line, start, len(text))]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, second, third, key``: the units of each window and its 128-bit hash."""
-    def window(i: Column) -> Column:
-        a, b, c = (F.get("filled", i + k) for k in range(3))
-        texts = [x["line"] for x in (a, b, c)]
-        return F.struct(
-            a["at"].alias("first"), b["at"].alias("second"), c["at"].alias("third"),
-            F.struct(F.xxhash64(*texts).alias("x"), F.xxhash64(F.lit("again"), *texts).alias("y")).alias("key"),
-        )
-
-    starts = F.when(F.size("filled") >= 3, F.sequence(F.lit(0), F.size("filled") - 3))
-    return (
-        docs.select("doc_id", _filled(_units(text_of())).alias("filled"))
-        .select("doc_id", F.explode(F.transform(starts, window)).alias("w"))
-        .select("doc_id", "w.*")
-    )
+    """``doc_id, first, second, third, x, y``: the units of each window and its 128-bit hash."""
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in runs(batch):
+                row, at, digests = [], [], []
+                for i, text in enumerate(part["text"].to_pylist()):
+                    for place, (_, start, end) in enumerate(cut(text)):
+                        if unit := text[start:end].strip(" "):
+                            row.append(i)
+                            at.append(place)
+                            digests.append(xxhash.xxh3_128_digest(unit))
+                row, at = np.array(row, dtype=np.int64), np.array(at, dtype=np.int32)
+                halves = np.frombuffer(b"".join(digests), dtype=np.uint64).reshape(-1, 2)
+                first = np.flatnonzero(row[:-2] == row[2:])
+                keys = sum(halves[first + k] * PLACES[k] for k in range(3)).view(np.int64)
+                columns = [part["doc_id"].take(pa.array(row[first])), *[pa.array(at[first + k]) for k in range(3)], *map(pa.array, keys.T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "second", "third", "x", "y"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    windows = docs.select("doc_id", text_of().alias("text")).mapInArrow(slide, f"doc_id {kind}, {WINDOWS}")
+    return windows.select("doc_id", "first", "second", "third", F.struct("x", "y").alias("key"))
+
+
+def without_units(text: str, covered: set[int]) -> tuple[str, list[int]]:
+    """``text`` without the units ``covered``, and the lines of which nothing is left."""
+    kept, last, pieces = set(), None, []
+    units = cut(text)
+    for i, (line, start, end) in enumerate(units):
+        if i in covered:
+            continue
+        begins = i == 0 or units[i - 1][0] != line
+        piece = text[start:end] if begins or last == line else text[start:end].lstrip(" ")
+        pieces += ["" if last in (None, line) else "\n", piece]
+        last = line
+        kept.add(line)
+    return "".join(pieces), [line for line in range(units[-1][0] + 1) if line not in kept]
+
+
+def _remaining(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
+    found = [(None, None) if own is None else without_units(text, set(own)) for text, own in zip(texts, covered, strict=True)]
+    return pd.DataFrame(found, columns=["text", "removed_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -81,26 +115,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     # Positions to remove grow with the corpus, so the texts always meet them in a merge join.
     found = docs.join(covered.hint("merge"), "doc_id", "left").select("doc_id", text_of().alias("text"), "covered")
-    cut = found.withColumn("units", F.when(F.col("covered").isNotNull(), _units(F.col("text")))).withColumn(
-        "kept", F.array_except(F.sequence(F.lit(0), F.size("units") - 1), "covered")
+    # Only texts that lose something go through Python.
+    affected = F.when(F.col("covered").isNotNull(), F.col("text"))
+    remaining = F.pandas_udf(_remaining, "text string, removed_lines array<int>")
+    return (
+        found.withColumn("left", remaining(affected, "covered"))
+        .select(
+            "doc_id",
+            F.coalesce("left.text", "text").alias("text"),
+            F.size(F.split("text", LINE_BREAK)).alias("n_lines"),
+            F.coalesce("left.removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
+        )
+        .select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
     )
 
-    def piece(at: Column, i: Column) -> Column:
-        unit, last = F.get("units", at), F.get("units", F.get("kept", i - 1))
-        same_line = (i > 0) & (unit["line"] == last["line"])
-        text = F.when(same_line | (unit["part"] == 0), unit["text"]).otherwise(F.ltrim(unit["text"]))
-        return F.concat(F.when(same_line | (i == 0), "").otherwise("\n"), text)
-
-    n_lines = F.size(F.split("text", LINE_BREAK))
-    left = F.transform("kept", lambda at: F.get("units", at)["line"])
-    removed = F.when(F.col("covered").isNotNull(), F.array_except(F.sequence(F.lit(0), n_lines - 1), left))
-    return cut.select(
-        "doc_id",
-        F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform("kept", piece), "")).alias("text"),
-        n_lines.alias("n_lines"),
-        F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
-    ).select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
-
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
