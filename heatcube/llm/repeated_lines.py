@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcube.llm.common import read, text_of
@@ -29,7 +29,7 @@ UNIT_END = re.compile(
 )
 #: Odd factors that tell the three places of a window apart.
 PLACES = np.array([xxhash.xxh3_64_intdigest(b"window", seed=i) | 1 for i in range(3)], dtype=np.uint64)
-WINDOWS = "first int, second int, third int, x long, y long"
+WINDOWS = "first int, second int, third int, again boolean, x long, y long"
 
 
 def cut(text: str) -> list[tuple[int, int, int]]:
@@ -43,7 +43,10 @@ def cut(text: str) -> list[tuple[int, int, int]]:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, second, third, x, y``: the units of each window and its 128-bit hash."""
+    """``doc_id, first, second, third, again, x, y``: the units of each window, and its 128-bit hash in two halves.
+
+    ``again`` marks windows that stand higher up in the same document too.
+    """
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,13 +61,16 @@ def _windows(docs: DataFrame) -> DataFrame:
                 row, at = np.array(row, dtype=np.int64), np.array(at, dtype=np.int32)
                 halves = np.frombuffer(b"".join(digests), dtype=np.uint64).reshape(-1, 2)
                 first = np.flatnonzero(row[:-2] == row[2:])
-                keys = sum(halves[first + k] * PLACES[k] for k in range(3)).view(np.int64)
-                columns = [part["doc_id"].take(pa.array(row[first])), *[pa.array(at[first + k]) for k in range(3)], *map(pa.array, keys.T.copy())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "second", "third", "x", "y"])
+                x, y = sum(halves[first + k] * PLACES[k] for k in range(3)).view(np.int64).T.copy()
+                own = row[first]
+                order = np.lexsort((y, x, own))
+                again = np.zeros(len(first), dtype=bool)
+                again[order[1:]] = np.all([np.diff(values[order]) == 0 for values in (own, x, y)], axis=0)
+                columns = [part["doc_id"].take(pa.array(own)), *[pa.array(at[first + k]) for k in range(3)], *map(pa.array, (again, x, y))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "second", "third", "again", "x", "y"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    windows = docs.select("doc_id", text_of().alias("text")).mapInArrow(slide, f"doc_id {kind}, {WINDOWS}")
-    return windows.select("doc_id", "first", "second", "third", F.struct("x", "y").alias("key"))
+    return docs.select("doc_id", text_of().alias("text")).mapInArrow(slide, f"doc_id {kind}, {WINDOWS}")
 
 
 def without_units(text: str, covered: set[int]) -> tuple[str, list[int]]:
@@ -87,6 +93,13 @@ def _remaining(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["text", "removed_lines"])
 
 
+def line_count(text: Column) -> Column:
+    """Lines of a text, which is one more than its line breaks; compares lengths, so no pattern is needed."""
+    single = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    joined = F.replace(F.replace(single, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
+    return F.octet_length(single) - F.octet_length(joined) + 1
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_lines, n_removed, removed_lines`` for each row.
 
@@ -99,16 +112,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     windows = _windows(docs)
-    place = F.struct("doc_id", "first")
     repeated = (
-        windows.groupBy("key")
-        .agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"))
-        .filter("n > 1")
-        .drop("n")
+        windows.groupBy("x", "y").agg(F.min("doc_id").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     )
     covered = (
-        windows.join(keep(repeated, "lines-repeated"), "key")
-        .filter(place > F.col("origin"))
+        windows.join(keep(repeated, "lines-repeated"), ["x", "y"])
+        .filter("doc_id > origin OR again")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(F.array("first", "second", "third"))).alias("covered"))
         .select("doc_id", F.array_distinct("covered").alias("covered"))
@@ -123,7 +132,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             F.coalesce("left.text", "text").alias("text"),
-            F.size(F.split("text", LINE_BREAK)).alias("n_lines"),
+            line_count(F.col("text")).alias("n_lines"),
             F.coalesce("left.removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         )
         .select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")

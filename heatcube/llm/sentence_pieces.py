@@ -30,7 +30,7 @@ from heatcube.llm.token_counts import runs
 #: How the vocabulary writes a space.
 SPACE = "▁"
 #: Distinct words that a worker remembers at most.
-MEMORY = 700_000
+MEMORY = 300_000
 
 
 class PieceEncoder:
@@ -126,6 +126,12 @@ class PieceEncoder:
         text_ends = word_ends[np.searchsorted(starts, ends)]
         return pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), pa.array(ids[at]))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """What the library makes of each list of ids."""
+        values, ends = ids.flatten().to_numpy(), np.asarray(ids.offsets)
+        parts = (values[start:end].tolist() for start, end in pairwise(ends - ends[0]))
+        return pa.array([self.library.decode(own) if own else "" for own in parts], pa.string())
+
     def check(self, texts: pa.Array, found: pa.ListArray) -> None:
         """Raise an error if the library encodes a text in another way."""
         if self.library.encode(texts.to_pylist(), num_threads=1) != found.to_pylist():
@@ -137,11 +143,12 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, checked: int = 1) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = False, checked: int = 1) -> DataFrame:
     """``doc_id, ids`` for each row of ``docs``: the piece ids of its whole text.
 
     A null text is empty and has no ids.  Characters outside the vocabulary
-    become the ids of their bytes.  The first ``checked`` texts of every
+    become the ids of their bytes.  With ``decoded``, ``text`` has what the ids
+    decode to.  The first ``checked`` texts of every
     Arrow batch are encoded by the library too, and a difference stops the
     job.  Every worker reads the model from ``model_path``.
     """
@@ -152,10 +159,11 @@ def encode_pieces(docs: DataFrame, model_path: str, checked: int = 1) -> DataFra
                 found = encoder.encode(part["text"])
                 if number == 0:
                     encoder.check(part["text"].slice(0, checked), found.slice(0, checked))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], found], names=["doc_id", "ids"])
+                columns = {"doc_id": part["doc_id"], "ids": found} | ({"text": encoder.decode(found)} if decoded else {})
+                yield pa.RecordBatch.from_pydict(columns)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_of().alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>{', text string' if decoded else ''}"
+    return docs.select("doc_id", text_of().alias("text")).mapInArrow(encode, schema)
 
 
 def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
@@ -163,11 +171,8 @@ def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
     carried = tokens.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model_path).library
         for batch in batches:
-            ids, ends = batch["ids"].flatten().to_numpy(), np.asarray(batch["ids"].offsets)
-            parts = [ids[start:end].tolist() for start, end in pairwise(ends - ends[0])]
-            texts = pa.array([library.decode(own) if own else "" for own in parts], pa.string())
+            texts = _encoder(model_path).decode(batch["ids"])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     return carried.mapInArrow(decode, f"{carried.schema.simpleString()[7:-1]}, text: string")
@@ -176,8 +181,7 @@ def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's piece ids, and of the text that they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read(spark, tables_dir, "documents"), path), path)
-    return decoded.select(
+    return encode_pieces(read(spark, tables_dir, "documents"), path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -38,7 +38,9 @@ def test_a_wrong_id_stops_the_job(path):
 def test_texts_come_back(spark, path, tricky):
     rows = [*enumerate(tricky), (900, None), (900, None), (901, "x" * 100_000), (None, "a")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, ids string")
-    found = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, path), path).collect()
+    encoded = sentence_pieces.encode_pieces(docs, path, decoded=True)
+    found = encoded.collect()
+    assert sorted(map(repr, sentence_pieces.decode_pieces(encoded, path).collect())) == sorted(map(repr, found))
     # A literal piece mark is read as a space.
     expected = [(i, (text or "").replace("▁", " ")) for i, text in rows]
     assert sorted([(r["doc_id"], r["text"]) for r in found], key=repr) == sorted(expected, key=repr)
