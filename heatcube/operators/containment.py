@@ -15,8 +15,10 @@ The zone side is a dimension (rectangle files hold thousands of lines, not
 billions).  Its exploded size is counted before planning: at most
 ``broadcast_rows`` rows are broadcast, so the point side is streamed through a
 hash join with no shuffle at all -- and a hot spot holding a third of all
-points costs nothing extra.  Beyond that bound the join falls back to a
-shuffled equi-join on the bin, where adaptive execution splits skewed bins.
+points costs nothing extra.  Beyond that bound the join shuffles both sides on
+the bin.  The points are first counted per bin, and crowded bins are cut into
+parts: each point goes to one of them and the bin's zones to all.  A crowded
+place and a zone that covers everything are so spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatcube.sources.tables import keep
+
 BASE_BIN = 0.01
 LEVEL_FACTOR = 4
 MAX_LEVEL = 12
@@ -34,6 +38,9 @@ MAX_LEVEL = 12
 # share one bin that every point probes, so the test is a plain range check.
 UNBINNED = -1
 ZONE_COLUMNS = ("zone_id", "min_x", "min_y", "max_x", "max_y")
+BIN = ("level", "bx", "by")
+#: Points of one bin that a task of a shuffled join gets, about.
+CROWD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,7 @@ class ZoneBins:
     bins: DataFrame
     levels: tuple[int, ...]
     broadcast: bool
+    crowd: int = CROWD
 
 
 def _bin(value: Column, size: float | None) -> Column:
@@ -78,6 +86,7 @@ def bin_zones(
     base_bin: float = BASE_BIN,
     max_bins_per_zone: int = 64,
     broadcast_rows: int = 2_000_000,
+    crowd: int = CROWD,
 ) -> ZoneBins:
     """Explode parsed zones (``zone_id, min_x, min_y, max_x, max_y``) to bins.
 
@@ -110,7 +119,13 @@ def bin_zones(
         *ZONE_COLUMNS,
     ).select("level", "bx", F.explode(F.sequence("by0", "by1")).alias("by"), *ZONE_COLUMNS)
     small = rows <= broadcast_rows
-    return ZoneBins(F.broadcast(bins) if small else bins, levels, small)
+    return ZoneBins(F.broadcast(bins) if small else bins, levels, small, crowd)
+
+
+def on_level(level: int, base_bin: float) -> Column:
+    """The bin of ``lon, lat`` at ``level``, as a struct."""
+    size = _bin_size(level, base_bin)
+    return F.struct(F.lit(level).alias("level"), _bin(F.col("lon"), size).alias("bx"), _bin(F.col("lat"), size).alias("by"))
 
 
 def _point_bins(points: DataFrame, levels: tuple[int, ...], base_bin: float) -> DataFrame:
@@ -122,22 +137,37 @@ def _point_bins(points: DataFrame, levels: tuple[int, ...], base_bin: float) ->
         return points.withColumns(
             {"level": F.lit(levels[0]), "bx": _bin(F.col("lon"), size), "by": _bin(F.col("lat"), size)}
         )
-    per_level = F.array(
-        *[
-            F.struct(
-                F.lit(lv).alias("level"),
-                _bin(F.col("lon"), _bin_size(lv, base_bin)).alias("bx"),
-                _bin(F.col("lat"), _bin_size(lv, base_bin)).alias("by"),
-            )
-            for lv in levels
-        ]
-    )
+    per_level = F.array(*[on_level(lv, base_bin) for lv in levels])
     return points.withColumn("_b", F.explode(per_level)).withColumns(
         {"level": F.col("_b.level"), "bx": F.col("_b.bx"), "by": F.col("_b.by")}
     ).drop("_b")
 
 
-def _contains(points_alias: str = "p", zones_alias: str = "z") -> Column:
+def split_crowds(probe: DataFrame, zone_bins: ZoneBins) -> tuple[DataFrame, DataFrame]:
+    """Points and zone bins with ``part``: crowded bins are cut into parts of about ``crowd`` points.
+
+    There are fewer crowded bins than points divided by ``crowd``, for each
+    level in use, so their table stays small.
+    """
+    counts = probe.groupBy(*BIN).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > zone_bins.crowd)
+    crowds = keep(counts.select(*BIN, F.ceil(F.col("n") / zone_bins.crowd).alias("parts")), "crowded-bins")
+    parts = F.coalesce("parts", F.lit(1))
+    # The row number spreads points that are equal in all columns.
+    cut = probe.withColumn("_row", F.monotonically_increasing_id()).join(crowds, list(BIN), "left")
+    copied = zone_bins.bins.join(crowds, list(BIN), "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return cut.withColumn("part", F.pmod(F.xxhash64("_row"), parts)).drop("_row", "parts"), copied.drop("parts")
+
+
+def _meet(points: DataFrame, zone_bins: ZoneBins, base_bin: float, how: str) -> DataFrame:
+    keep_columns = [F.col(f"p.{c}") for c in points.columns]
+    probe, bins, test = _point_bins(points, zone_bins.levels, base_bin), zone_bins.bins, contains()
+    if not zone_bins.broadcast:
+        probe, bins = split_crowds(probe, zone_bins)
+        test &= F.col("p.part") == F.col("z.part")
+    return probe.alias("p").join(bins.alias("z"), test, how).select(*keep_columns, F.col("z.zone_id"))
+
+
+def contains(points_alias: str = "p", zones_alias: str = "z") -> Column:
     p, z = points_alias, zones_alias
     return (
         (F.col(f"{p}.level") == F.col(f"{z}.level"))
@@ -154,10 +184,7 @@ def join_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float
     ``points`` needs ``lon, lat``; its other columns are kept.  Adds
     ``zone_id``.  Duplicates on either side each give their own pairs.
     """
-    keep = [c for c in points.columns]
-    probe = _point_bins(points, zone_bins.levels, base_bin).alias("p")
-    joined = probe.join(zone_bins.bins.alias("z"), _contains(), "inner")
-    return joined.select(*[F.col(f"p.{c}") for c in keep], F.col("z.zone_id"))
+    return _meet(points, zone_bins, base_bin, "inner")
 
 
 def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
@@ -166,10 +193,7 @@ def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: floa
     With several levels a point can appear once per level without a match;
     callers aggregate per point and ignore the nulls.
     """
-    keep = [c for c in points.columns]
-    probe = _point_bins(points, zone_bins.levels, base_bin).alias("p")
-    joined = probe.join(zone_bins.bins.alias("z"), _contains(), "left")
-    return joined.select(*[F.col(f"p.{c}") for c in keep], F.col("z.zone_id"))
+    return _meet(points, zone_bins, base_bin, "left")
 
 
 def points_outside_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
@@ -181,7 +205,7 @@ def points_outside_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float
             {"level": F.lit(lv), "bx": _bin(F.col("lon"), size), "by": _bin(F.col("lat"), size)}
         ).alias("p")
         level_bins = zone_bins.bins.filter(F.col("level") == lv).alias("z")
-        rest = probe.join(level_bins, _contains(), "left_anti").drop("level", "bx", "by")
+        rest = probe.join(level_bins, contains(), "left_anti").drop("level", "bx", "by")
     return rest
 
 

@@ -11,24 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatcube.operators.containment import (
-    ZoneBins,
-    bin_zones,
-    inside_some_zone,
-    join_points_to_zones,
-    match_points_to_zones,
-)
+from heatcube.operators.binned_counts import count_in_zones, find_edges
+from heatcube.operators.containment import bin_zones, inside_some_zone, join_points_to_zones, match_points_to_zones
+from heatcube.sources.tables import keep
+
 
 def _texts(zones: DataFrame) -> DataFrame:
     return zones.select("zone_id", "rectangle")
 
 
-def zone_pickup_counts(points: DataFrame, zone_bins: ZoneBins, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``zone_id, keys..., count``: pairs per zone line (and optional keys)."""
-    pairs = join_points_to_zones(points.select("lon", "lat", *keys), zone_bins)
-    return pairs.groupBy("zone_id", *keys).agg(F.count(F.lit(1)).alias("count"))
-
-
 def hot_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, count`` for every rectangle text holding a point, ordered by text.
 
@@ -37,20 +28,20 @@ def hot_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     lines.  The order is by code point (Spark compares strings as UTF-8 bytes).
     """
     bounds = ["min_x", "min_y", "max_x", "max_y"]
-    lines = zones.groupBy("rectangle", *bounds).agg(F.count(F.lit(1)).alias("lines"))
-    zone_bins = bin_zones(lines.withColumnRenamed("rectangle", "zone_id"))
-    per_text = zone_pickup_counts(points, zone_bins).withColumnRenamed("zone_id", "rectangle")
+    lines = keep(zones.groupBy("rectangle", *bounds).agg(F.count(F.lit(1)).alias("lines")), "zone-texts")
+    edges = find_edges(lines.withColumnRenamed("rectangle", "zone_id"))
+    per_text = count_in_zones(points, edges).withColumnRenamed("zone_id", "rectangle")
     counts = per_text.join(lines, "rectangle").select("rectangle", (F.col("count") * F.col("lines")).alias("count"))
-    if zone_bins.broadcast:
-        # At most one row per zone line, and the zone side passed the broadcast
-        # size check: one sorted partition, without a range-sampling job.
+    if edges.small:
+        # At most one row per zone line, and the zones passed the size check for
+        # broadcasting: one sorted partition, without a range-sampling job.
         return counts.repartition(1).sortWithinPartitions("rectangle")
     return counts.orderBy("rectangle")
 
 
 def zone_counts_all(points: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, zone_lines, count`` for every valid rectangle text, 0 when empty."""
-    per_zone = zone_pickup_counts(points, bin_zones(zones))
+    per_zone = count_in_zones(points, find_edges(zones))
     return (
         _texts(zones)
         .join(per_zone, "zone_id", "left")
@@ -65,7 +56,7 @@ def zone_counts_all(points: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_daily_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, pickup_date, count``: pairs per rectangle text and pickup date."""
     dated = pickups.withColumn("pickup_date", F.to_date("ts"))
-    per_zone = zone_pickup_counts(dated, bin_zones(zones), ("pickup_date",))
+    per_zone = count_in_zones(dated, find_edges(zones), ("pickup_date",))
     return (
         per_zone.join(_texts(zones), "zone_id")
         .groupBy("rectangle", "pickup_date")
@@ -76,7 +67,7 @@ def zone_daily_counts(pickups: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_hourly_profile(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     """``rectangle, hour, count, share``: the spread of each rectangle's pickups over the day."""
     hourly = pickups.withColumn("hour", F.hour("ts").cast("int"))
-    per_zone = zone_pickup_counts(hourly, bin_zones(zones), ("hour",))
+    per_zone = count_in_zones(hourly, find_edges(zones), ("hour",))
     per_text = (
         per_zone.join(_texts(zones), "zone_id").groupBy("rectangle", "hour").agg(F.sum("count").alias("count"))
     )
@@ -139,7 +130,7 @@ def box_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
     boxes = zones.groupBy(*bounds).agg(
         F.min("zone_id").alias("zone_id"), F.count(F.lit(1)).alias("zone_lines")
     )
-    per_box = zone_pickup_counts(points, bin_zones(boxes))
+    per_box = count_in_zones(points, find_edges(boxes))
     return boxes.join(per_box, "zone_id").select(*bounds, "zone_lines", "count")
 
 

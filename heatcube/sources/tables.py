@@ -86,18 +86,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+#: Tables of more file splits than this are read as they lie.
+FEW_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Share the work on a table that arrives as one split among all cores.
+    """Share the work on a table of few file splits among all cores.
 
-    The exchange moves one file split at most; a larger table is returned as it is.
+    A small file often has one row group, which a single task then reads
+    whatever the number of splits.  The exchange moves ``FEW_SPLITS`` splits at
+    most; a larger table is returned as it is.
     """
-    if df.rdd.getNumPartitions() > 1:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS) else df
 
 
 def read_trips(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """The trip feed; with ``columns``, only those, and a single split spread over all cores."""
+    """The trip feed; with ``columns``, only those, and a small table spread over all cores."""
     trips = read_table(spark, tables_dir, "trips")
     if columns is None:
         return trips

@@ -80,7 +80,7 @@ def test_clusters_on_sample_feed(spark, small_dir):
 
 
 def test_connected_labels_match_union_find_on_long_paths(spark):
-    from heatcube.plans.clusters import _Rounds, connected_labels
+    from heatcube.plans.clusters import TableRounds, connected_labels
 
     rng = random.Random(17)
     ids = list(range(1, 400))
@@ -113,5 +113,5 @@ def test_connected_labels_match_union_find_on_long_paths(spark):
     nodes = spark.createDataFrame([(i,) for i in ids], "id BIGINT")
     edge_df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
     for small, steps in ((True, 1), (True, 4), (False, 4)):
-        labels = connected_labels(nodes, edge_df, small, _Rounds(spark), steps_per_round=steps)
+        labels = connected_labels(nodes, edge_df, small, TableRounds(spark), steps_per_round=steps)
         assert {r["id"]: r["label"] for r in labels.collect()} == expected, (small, steps)

@@ -5,7 +5,15 @@ import random
 from pyspark.sql import functions as F
 
 from heatcube.operators import zones as zone_ops
-from heatcube.operators.containment import bin_zones, inside_some_zone, join_points_to_zones, points_outside_zones
+from heatcube.operators.binned_counts import count_in_zones, find_edges, meet_edges
+from heatcube.operators.containment import (
+    _point_bins,
+    bin_zones,
+    inside_some_zone,
+    join_points_to_zones,
+    points_outside_zones,
+    split_crowds,
+)
 from heatcube.operators.ingest import ingest_zones, valid_points
 
 
@@ -99,3 +107,48 @@ def test_counts_include_repeats(spark):
     points = points_df(spark, ["(1,1)"] * 5).select("lon", "lat")
     zones = zones_df(spark, ["0,0,2,2", "0,0,2,2"])
     assert zone_ops.zone_counts_all(points, zones).select("zone_lines", "count").first() == (2, 10)
+
+
+def test_counts_by_bins_equal_brute_force(spark):
+    rng = random.Random(12)
+    zones = [(900, -1e300, -1e300, 1e300, 1e300), (901, -74.5, 40.5, -73.7, 40.9), (902, -180.0, 40.0, 180.0, 41.0)]
+    for zone_id in range(200):
+        x, y = round(rng.uniform(-74.5, -73.7), rng.choice([2, 6])), round(rng.uniform(40.5, 40.9), rng.choice([2, 6]))
+        zones.append((zone_id, x, y, x + rng.choice([0.0, 0.01, 0.03, 0.3, 50.0]), y + rng.choice([0.0, 0.02, 0.05, 3.0])))
+    points = [(round(rng.uniform(-74.6, -73.6), rng.choice([2, 6])), round(rng.uniform(40.4, 41.0), rng.choice([2, 6])), i % 3)
+              for i in range(3000)]
+    points += [(z[1], z[2], 0) for z in zones] + [(z[3], z[4], 1) for z in zones]  # corners lie on edges
+    expected = {}
+    for zone_id, x0, y0, x1, y1 in zones:
+        for lon, lat, day in points:
+            if x0 <= lon <= x1 and y0 <= lat <= y1:
+                expected[zone_id, day] = expected.get((zone_id, day), 0) + 1
+    zdf = spark.createDataFrame(zones, "zone_id BIGINT, min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE")
+    pdf = spark.createDataFrame(points, "lon DOUBLE, lat DOUBLE, day INT")
+    for broadcast_rows in (2_000_000, 0):
+        found = count_in_zones(pdf, find_edges(zdf, broadcast_rows), ("day",)).collect()
+        assert {(r["zone_id"], r["day"]): r["count"] for r in found} == expected and len(found) == len(expected)
+    assert count_in_zones(pdf, find_edges(zdf.limit(0))).count() == 0
+
+
+def test_city_wide_zone_makes_no_row_per_pickup(spark):
+    points = spark.range(200_000).selectExpr("-74.1 + (id % 997) * 1e-4 AS lon", "40.7 + (id % 499) * 1e-4 AS lat")
+    zone = spark.createDataFrame([(1, -74.5, 40.5, -73.7, 40.9)], "zone_id INT, min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE")
+    edges = find_edges(zone)
+    assert count_in_zones(points, edges).first()["count"] == 200_000
+    assert meet_edges(points, edges).filter("zone_id IS NOT NULL").count() == 0
+
+
+def test_crowded_bins_are_cut_into_parts(spark):
+    points = spark.range(20_000).selectExpr("id AS trip_id", "IF(id % 2 = 0, -73.98, -74.0 + id * 1e-5) AS lon", "40.75 AS lat")
+    zones = [(1, -180.0, -90.0, 180.0, 90.0), (2, -73.985, 40.745, -73.975, 40.755), (3, 0.0, 0.0, 1.0, 1.0)]
+    zdf = spark.createDataFrame(zones, "zone_id BIGINT, min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE")
+    bins = bin_zones(zdf, broadcast_rows=0, crowd=500)
+    probe = _point_bins(points, bins.levels, 0.01)
+    cut, copied = split_crowds(probe, bins)
+    assert cut.count() == probe.count()
+    largest = cut.groupBy("level", "bx", "by", "part").count().agg(F.max("count")).first()[0]
+    assert largest <= 650
+    pairs = join_points_to_zones(points, bins).groupBy("zone_id").count().collect()
+    inside = sum(-73.985 <= (-73.98 if i % 2 == 0 else -74.0 + i * 1e-5) <= -73.975 for i in range(20_000))
+    assert {r["zone_id"]: r["count"] for r in pairs} == {1: 20_000, 2: inside}
