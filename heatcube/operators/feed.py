@@ -37,7 +37,7 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     An older or equal delivery changes nothing, so applying a batch twice, or
     in any split, gives the same table.
     """
-    return latest_versions(current.select(*TRIP_COLUMNS).unionByName(batch.select(*TRIP_COLUMNS)))
+    return latest_versions(current.unionByName(batch.select(*current.columns)))
 
 
 def _repeat_report(trips: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcube.grid import BOUND_COLUMNS, DEFAULT_GRID, Grid
+from heatcube.operators.ranking import rank_in_ranges
 from heatcube.sources.tables import keep
 
 EXCLUDE_SELF = "exclude_self"
@@ -178,12 +179,19 @@ def rank_order() -> list[Column]:
     return [F.col("g_score").desc_nulls_last(), F.col("x").asc(), F.col("y").asc(), F.col("z").asc()]
 
 
-def rank_all(scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+#: Cells that one task ranks at most; larger cubes are ranked in ranges.
+WINDOW_CELLS = 1_000_000
+
+
+def rank_all(scored: DataFrame, keys: tuple[str, ...] = (), cells: int | None = None) -> DataFrame:
     """Add a gap-free ``rank`` from 1 within each cube.
 
-    Without keys this is one ordered window over the cube's occupied cells,
-    whose number is bounded by the grid's cell count.
+    Without keys, ``cells`` bounds the number of rows.  Up to ``WINDOW_CELLS``
+    one ordered window is the quickest way; more, or an unknown number, are
+    ranked by all tasks together.
     """
+    if not keys and (cells is None or cells > WINDOW_CELLS):
+        return rank_in_ranges(scored, rank_order())
     window = Window.partitionBy(*keys).orderBy(*rank_order()) if keys else Window.orderBy(*rank_order())
     return scored.withColumn("rank", F.row_number().over(window))
 

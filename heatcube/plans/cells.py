@@ -77,7 +77,7 @@ def _scored(spark: SparkSession, tables_dir: str, grid: Grid, weights: str) -> D
 
 def gi_star_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occupied cell with S, W, score and a gap-free rank."""
-    ranked = gistar.rank_all(_scored(spark, tables_dir, DEFAULT_GRID, gistar.EXCLUDE_SELF))
+    ranked = gistar.rank_all(_scored(spark, tables_dir, DEFAULT_GRID, gistar.EXCLUDE_SELF), cells=DEFAULT_GRID.num_cells)
     return ranked.select(
         F.col("rank").cast("long"), "x", "y", "z", "pickup_count", "neighbor_sum", "neighbor_count", "g_score"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatcube.operators import feed as feed_ops
 from heatcube.operators.ingest import parse_trips
@@ -11,7 +12,7 @@ from heatcube.plans.cells import typed_pickups
 from heatcube.sources.tables import TRIPS_SCHEMA, new_run_dir, read_if_written, read_trips
 from heatcube.plans import sql_parts as _sql
 
-LOG_SCHEMA = "version BIGINT, batch_id STRING, bucket INT, path STRING"
+LOG_SCHEMA = "version BIGINT, batch_id STRING, bucket INT, path STRING, buckets INT"
 
 
 class TripStore:
@@ -25,14 +26,18 @@ class TripStore:
     and a restart that applies the batch again neither loses nor duplicates
     trips.  Per trip the row with the greatest ``received_at`` stays; an older
     or equal delivery changes nothing.  Choose ``buckets`` so that one holds
-    about a gigabyte; a store keeps the number it began with.
+    about a gigabyte.  The log records the number, and a store that has one
+    keeps to it whatever is asked for later.  ``schema`` may name any columns
+    beside ``trip_id`` and ``received_at``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256, schema: str | T.StructType = TRIPS_SCHEMA):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-        self.buckets = buckets
+        self.schema = schema
+        first = read_if_written(spark, self.log_path, LOG_SCHEMA).agg(F.max("buckets").alias("buckets")).first()
+        self.buckets = first["buckets"] or buckets
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("trip_id"), F.lit(self.buckets)).cast("int")
@@ -45,29 +50,42 @@ class TripStore:
 
     def _table(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], TRIPS_SCHEMA)
-        return self.spark.read.schema(TRIPS_SCHEMA).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
-        """The current table (empty with the trips schema before the first batch)."""
+        """The current table (empty before the first batch)."""
         return self._table(list(self._logged()[1].values()))
 
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch of this id was applied."""
+        log = read_if_written(self.spark, self.log_path, LOG_SCHEMA)
+        return not log.filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def _touched(self, batch: DataFrame) -> list[int]:
+        return sorted(r[0] for r in batch.select(self._bucket()).distinct().collect())
+
+    def around(self, batch: DataFrame) -> DataFrame:
+        """The buckets of the current table that hold the trips of ``batch``, if it has them."""
+        paths = self._logged()[1]
+        return self._table([paths[b] for b in self._touched(batch) if b in paths])
+
     def apply(self, batch: DataFrame, batch_id: str) -> int:
         """Merge one batch of delivered rows; returns the new version number."""
         version, paths = self._logged()
         version += 1
-        touched = sorted(r[0] for r in batch.select(self._bucket()).distinct().collect())
+        touched = self._touched(batch)
         merged = feed_ops.merge_latest(self._table([paths[b] for b in touched if b in paths]), batch)
         folder = f"{self.root}/v{version:09d}"
         merged.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        entries = [(version, batch_id, b, f"{folder}/bucket={b}") for b in touched]
+        entries = [(version, batch_id, b, f"{folder}/bucket={b}", self.buckets) for b in touched]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
 
-def upsert_trips(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def upsert_trips(spark: SparkSession, tables_dir: str, store_dir: str | None = None, buckets: int = 256) -> DataFrame:
     """Merge the feed into the store at ``store_dir`` (a new one by default); returns the current table."""
-    store = TripStore(spark, store_dir or new_run_dir(spark, "trip-store"))
+    store = TripStore(spark, store_dir or new_run_dir(spark, "trip-store"), buckets)
     store.apply(read_trips(spark, tables_dir), "feed")
     return store.current()
 

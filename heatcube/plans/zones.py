@@ -12,7 +12,8 @@ from heatcube.operators.ingest import ingest_zones, parse_points, valid_points
 from heatcube.plans.cells import hot_cells, typed_pickups
 from heatcube.functions.cells import cell_floor
 from heatcube.functions.parsing import with_rectangle
-from heatcube.sources.tables import read_trips, read_zones
+from heatcube.sources.clustered import read_rectangle, write_clustered
+from heatcube.sources.tables import new_run_dir, read_trips, read_zones
 from heatcube.plans import sql_parts as _sql
 
 
@@ -45,12 +46,31 @@ def points_in_rectangle(
     spark: SparkSession, tables_dir: str, rectangle: str = "-73.98,40.76,-74.00,40.75"
 ) -> DataFrame:
     """Valid pickups inside one rectangle given as text (corners in any order)."""
+    points = pickup_points(spark, tables_dir, ("trip_id", "received_at"))
+    return in_box(points, *_bounds(spark, rectangle))
+
+
+def _bounds(spark: SparkSession, rectangle: str) -> tuple[float, float, float, float]:
     # The parameter goes through the same parser as rectangle files.
     parsed = with_rectangle(spark.range(1).select(F.lit(rectangle).alias("rectangle"))).first()
     if parsed["reason"] is not None:
         raise ValueError(f"malformed rectangle {rectangle!r}: {parsed['reason']}")
-    points = pickup_points(spark, tables_dir, ("trip_id", "received_at"))
-    return in_box(points, parsed["min_x"], parsed["min_y"], parsed["max_x"], parsed["max_y"])
+    return parsed["min_x"], parsed["min_y"], parsed["max_x"], parsed["max_y"]
+
+
+def stored_points_in_rectangle(
+    spark: SparkSession, tables_dir: str, rectangle: str = "-73.98,40.76,-74.00,40.75", store: str | None = None
+) -> DataFrame:
+    """As ``points_in_rectangle``, read from pickups stored along a space-filling curve.
+
+    Without the folder of such a ``store``, a new one is written first.  From
+    an existing one only the parts are read that the rectangle may touch.
+    """
+    bounds = _bounds(spark, rectangle)
+    if store is None:
+        store = new_run_dir(spark, "pickups-by-place")
+        write_clustered(pickup_points(spark, tables_dir, ("trip_id", "received_at")), store)
+    return read_rectangle(spark, store, *bounds)
 
 
 def zone_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(glob_for_file(source) if source.endswith(".parquet") else source)
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -57,11 +57,11 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows appended by ``_append_batch`` (all batches), without the batch column."""
+    """Rows appended by ``append_batch`` (all batches), without the batch column."""
     return read_if_written(spark, path, f"{schema}, batch_id BIGINT").drop("batch_id")
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_available(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -78,8 +78,8 @@ def ingest_stream(trips: DataFrame, typed_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_trips(batch.select(*TRIP_FIELDS)).persist()
         try:
-            _append_batch(typed_rows(parsed), typed_path, batch_id)
-            _append_batch(rejected_rows(parsed), quarantine_path, batch_id)
+            append_batch(typed_rows(parsed), typed_path, batch_id)
+            append_batch(rejected_rows(parsed), quarantine_path, batch_id)
         finally:
             parsed.unpersist()
 
@@ -89,7 +89,7 @@ def ingest_stream(trips: DataFrame, typed_path: str, quarantine_path: str):
 def stream_ingest_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream-ingest")
     trips = trip_stream(spark, table_path(tables_dir, "trips"))
-    _run(ingest_stream(trips, f"{out}/pickups", f"{out}/quarantine"), f"{out}/_checkpoint")
+    run_available(ingest_stream(trips, f"{out}/pickups", f"{out}/quarantine"), f"{out}/_checkpoint")
     return read_appended(spark, f"{out}/pickups", TYPED_SCHEMA)
 
 
@@ -112,7 +112,7 @@ def cell_count_stream(trips: DataFrame) -> DataFrame:
 def stream_cell_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream-cells")
     counts = cell_count_stream(trip_stream(spark, table_path(tables_dir, "trips")))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_replace(f"{out}/cells")), f"{out}/_checkpoint")
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(_replace(f"{out}/cells")), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/cells")
 
 
@@ -133,7 +133,7 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str, out: str | None = N
         per_text = batch.join(texts, "zone_id").groupBy("rectangle").agg(F.sum("count").cast("long").alias("count"))
         per_text.write.mode("overwrite").parquet(f"{out}/zones")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/zones")
 
 
@@ -147,7 +147,7 @@ def stream_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50, out: str
         ranked = gistar.top_cells(scored, k).select("rank", "x", "y", "z", "g_score")
         ranked.write.mode("overwrite").parquet(f"{out}/hot_cells")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/hot_cells")
 
 
@@ -157,6 +157,25 @@ DAILY_SCHEMA = "zone_id BIGINT, pickup_date DATE, count BIGINT"
 ARRIVALS_SCHEMA = "pickup_date DATE, late_rows BIGINT, last_received_at TIMESTAMP_NTZ"
 
 
+def valid_dated(batch: DataFrame) -> DataFrame:
+    """The batch's valid pickups with their date."""
+    parsed = parse_trips(batch.select("received_at", "pickup_time", "pickup_point"))
+    return parsed.filter("point_ok AND time_ok").withColumn("pickup_date", F.to_date("ts"))
+
+
+def write_arrivals(valid: DataFrame, out: str, batch_id: int) -> None:
+    """Store how many records of each date came late, and when the last one came."""
+    arrivals = valid.groupBy("pickup_date").agg(
+        F.count(F.when(is_late(), F.lit(1))).alias("late_rows"), F.max("received_at").alias("last_received_at")
+    )
+    append_batch(arrivals, f"{out}/arrivals", batch_id)
+
+
+def late_tally_writer(trips: DataFrame, out: str):
+    """Start-ready writer of the late tallies alone; no zones are read."""
+    return trips.writeStream.foreachBatch(lambda batch, batch_id: write_arrivals(valid_dated(batch), out, batch_id))
+
+
 def daily_zone_writer(trips: DataFrame, zones: DataFrame, out: str):
     """Start-ready writer of on-time counts per zone line and date, and of late tallies.
 
@@ -168,14 +187,10 @@ def daily_zone_writer(trips: DataFrame, zones: DataFrame, out: str):
     zone_bins = bin_zones(zones)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_trips(batch.select("received_at", "pickup_time", "pickup_point"))
-        valid = parsed.filter("point_ok AND time_ok").withColumn("pickup_date", F.to_date("ts"))
+        valid = valid_dated(batch)
         pairs = join_points_to_zones(valid.filter(~is_late()), zone_bins)
-        _append_batch(pairs.groupBy("zone_id", "pickup_date").agg(F.count(F.lit(1)).alias("count")), f"{out}/counts", batch_id)
-        arrivals = valid.groupBy("pickup_date").agg(
-            F.count(F.when(is_late(), F.lit(1))).alias("late_rows"), F.max("received_at").alias("last_received_at")
-        )
-        _append_batch(arrivals, f"{out}/arrivals", batch_id)
+        append_batch(pairs.groupBy("zone_id", "pickup_date").agg(F.count(F.lit(1)).alias("count")), f"{out}/counts", batch_id)
+        write_arrivals(valid, out, batch_id)
 
     return trips.writeStream.foreachBatch(write)
 
@@ -205,24 +220,19 @@ def late_tallies(spark: SparkSession, out: str) -> DataFrame:
     return arrivals.groupBy("pickup_date").agg(F.sum("late_rows").cast("long").alias("late_rows")).filter("late_rows > 0")
 
 
-def _consume_daily(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    zones = ingest_zones(read_zones(spark, tables_dir))
-    trips = trip_stream(spark, table_path(tables_dir, "trips"))
-    _run(daily_zone_writer(trips, zones, out), f"{out}/_checkpoint")
-    return zones
-
-
 def stream_daily_zone_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Daily counts of on-time pickups per rectangle after the whole feed."""
     out = out or new_run_dir(spark, "stream-daily")
-    zones = _consume_daily(spark, tables_dir, out)
+    zones = ingest_zones(read_zones(spark, tables_dir))
+    trips = trip_stream(spark, table_path(tables_dir, "trips"))
+    run_available(daily_zone_writer(trips, zones, out), f"{out}/_checkpoint")
     return daily_counts(spark, out, zones, feed_ended=True)
 
 
 def late_trip_tallies(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Late records per pickup date, as the daily zone stream sets them aside."""
-    out = out or new_run_dir(spark, "stream-daily")
-    _consume_daily(spark, tables_dir, out)
+    out = out or new_run_dir(spark, "stream-late")
+    run_available(late_tally_writer(trip_stream(spark, table_path(tables_dir, "trips")), out), f"{out}/_checkpoint")
     return late_tallies(spark, out)
 
 

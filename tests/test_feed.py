@@ -65,6 +65,15 @@ def test_small_batch_rewrites_only_its_buckets(spark, scratch):
     assert len(current) == 100 and current[7] == "9.00" and current[8] == "5.00"
 
 
+def test_a_store_keeps_its_number_of_buckets(spark, scratch):
+    TripStore(spark, scratch, buckets=8).apply(frame(spark, [trip(i, 1, "5.00") for i in range(200)]), "first")
+    reopened = TripStore(spark, scratch, buckets=16)
+    reopened.apply(frame(spark, [trip(7, 2, "9.00")]), "second")
+    current = {r["trip_id"]: r["fare_amount"] for r in TripStore(spark, scratch).current().collect()}
+    assert len(current) == 200 and current[7] == "9.00"
+    assert reopened.has("first") and not reopened.has("third")
+
+
 def test_failed_log_read_raises_and_changes_nothing(spark, scratch):
     store = TripStore(spark, scratch)
     store.apply(frame(spark, ROWS), "first")

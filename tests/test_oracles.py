@@ -2,7 +2,8 @@
 
 import pytest
 
-from heatcube.plans import cells, feed, grids, jobs, reports, zones
+from heatcube.plans import cells, feed, grids, jobs, reports, trips, zones
+from heatcube.streaming import current_cells
 from heatcube.streaming import jobs as streams
 from tests.helpers import oracle_rows, rows_of
 
@@ -46,6 +47,10 @@ CASES = {
     "trip_flows": (cells.trip_flows, cells.TRIP_FLOWS_SQL),
     "zone_cell_overlap": (zones.zone_cell_overlap, zones.ZONE_CELL_OVERLAP_SQL),
     "late_trip_tallies": (streams.late_trip_tallies, streams.LATE_TRIP_TALLIES_SQL),
+    "trip_durations": (trips.trip_durations, trips.TRIP_DURATIONS_SQL),
+    "shareable_trips": (trips.shareable_trips, trips.SHAREABLE_TRIPS_SQL),
+    "stream_current_cells": (current_cells.stream_current_cells, current_cells.CURRENT_CELLS_SQL),
+    "stored_points_in_rectangle": (zones.stored_points_in_rectangle, zones.POINTS_IN_RECTANGLE_SQL),
     "stream_ingest_trips": (streams.stream_ingest_trips, jobs.INGEST_TRIPS_SQL),
     "stream_cell_counts": (streams.stream_cell_counts, cells.CELL_COUNTS_SQL),
     "stream_zone_counts": (streams.stream_zone_counts, streams.STREAM_ZONE_COUNTS_SQL),
@@ -60,6 +65,7 @@ ODD = [
     "trip_repeats", "late_arrival_counts", "upsert_trips", "quarantine_trips", "quarantine_zones",
     "hot_zone_analysis", "zone_coverage", "trip_zones", "box_counts", "zone_distinct_trips", "feed_parse_quality",
     "trip_flows", "zone_cell_overlap", "emerging_hotspots", "late_trip_tallies",
+    "trip_durations", "shareable_trips", "stream_current_cells",
 ]
 
 

@@ -31,11 +31,11 @@ def test_ingest_and_counts_survive_restart(spark, small_dir, scratch):
 
     def run_all():
         feed = streams.trip_stream(spark, f"{source}/*/*.parquet", max_files_per_trigger=1)
-        streams._run(streams.ingest_stream(feed, f"{out}/typed", f"{out}/bad"), f"{out}/ck_ingest")
+        streams.run_available(streams.ingest_stream(feed, f"{out}/typed", f"{out}/bad"), f"{out}/ck_ingest")
         counts = streams.cell_count_stream(streams.trip_stream(spark, f"{source}/*/*.parquet", 1))
-        streams._run(counts.writeStream.outputMode("complete").foreachBatch(streams._replace(f"{out}/cells")), f"{out}/ck_cells")
+        streams.run_available(counts.writeStream.outputMode("complete").foreachBatch(streams._replace(f"{out}/cells")), f"{out}/ck_cells")
         daily = streams.daily_zone_writer(streams.trip_stream(spark, f"{source}/*/*.parquet", 1), zones, out)
-        streams._run(daily, f"{out}/ck_daily")
+        streams.run_available(daily, f"{out}/ck_daily")
 
     # First half of the feed arrives, the queries stop, the rest arrives, they restart.
     for i, p in enumerate(paths):
@@ -68,7 +68,7 @@ def test_daily_counts_do_not_depend_on_file_order(spark, small_dir, scratch):
         for i, path in enumerate(order):
             spark.read.parquet(path).coalesce(1).write.parquet(f"{source}/d{i}")
             feed = streams.trip_stream(spark, f"{source}/*/*.parquet", 1)
-            streams._run(streams.daily_zone_writer(feed, zones, out), f"{out}/_checkpoint")
+            streams.run_available(streams.daily_zone_writer(feed, zones, out), f"{out}/_checkpoint")
         found.append((rows_of(streams.daily_counts(spark, out, zones, True)), rows_of(streams.late_tallies(spark, out))))
     assert found[0] == found[1] and found[0][0]
 
