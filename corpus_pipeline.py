@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all rows that the
 stage before it kept.  All but the last return the columns of ``docs``.
-Stages decide per row, so extra columns pass through.  Rows with a null
-``doc_id`` cannot be told apart and stay until the last stage, which leaves
-them out.
+Stages decide per row, so extra columns pass through.  A row that repeats a
+``doc_id`` is a copy, and one of them stays.  Rows with a null ``doc_id`` cannot
+be told apart and go with the near duplicates.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     """The document with the smallest id of each group of near duplicates."""
     dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
     # Their number grows with the corpus, so the texts always meet them in a merge join.
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.filter("doc_id IS NOT NULL").join(dropped.hint("merge"), "doc_id", "left_anti")
+    return left.select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,13 +43,21 @@ def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, and those of small sources as often as the mixing weights ask for."""
-    return mix(docs).select(*docs.columns)
+    """Every document at least once, and those of small sources as often as the mixing weights ask for.
+
+    The rows, and with them the files that they are written to, stand in
+    training order.
+    """
+    order = ["mix.block", "mix.slot", "mix.epoch", "doc_id"]
+    return mix(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The tokens of all documents, written to seekable files and listed from them."""
-    return stored_tokens(docs)
+    """The tokens of all documents, written to seekable files in the order of ``docs``, and listed from them.
+
+    ``docs`` is read from Parquet files, whose names and row numbers give the order.
+    """
+    return stored_tokens(docs, order=("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [

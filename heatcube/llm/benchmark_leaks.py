@@ -26,6 +26,8 @@ WIDTH, SIMILARITY = 5, 0.8
 #: Of RADIUS + 1 blocks at least one is then the same on both sides.
 RADIUS = 15
 BLOCK_BITS = 64 // (RADIUS + 1)
+#: Words of a text that are searched together, so that a long text costs no more per word than a short one.
+PART_WORDS = 1024
 #: Index entries broadcast at once.  A larger benchmark is searched in parts.
 BROADCAST_ROWS = 2_000_000
 
@@ -122,6 +124,24 @@ def _windows(hits: DataFrame) -> DataFrame:
     )
 
 
+def _placed(texts: DataFrame, longest: int) -> DataFrame:
+    """``doc_id, start, words, place, shingle``: each shingle once, with the words around it and the place of the first of them.
+
+    Texts are cut into parts that overlap by ``longest`` words on both sides.
+    """
+    def part(i: Column) -> Column:
+        start = F.greatest(F.lit(0), i * PART_WORDS - longest)
+        own = F.slice("all_words", start + 1, (i + 1) * PART_WORDS + longest - start)
+        return F.struct(i.alias("i"), start.alias("start"), own.alias("words"))
+
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size("all_words") / PART_WORDS).cast("int")), part)
+    cut = texts.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
+    placed = cut.select("doc_id", "i", "start", "words", F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
+    place = F.col("start") + F.col("at")
+    mine = F.floor(place / PART_WORDS) == F.col("i")
+    return placed.filter(mine).select("doc_id", "start", "words", place.alias("place"), "shingle")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, start_word, n_words, similarity`` of each item found in a document.
 
@@ -143,8 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     anchors = keep(_anchors(items), "leak-anchors")
     index = items.select("length", F.explode(_blocks(F.col("fingerprint"))).alias("block"), "item_id", "fingerprint", "shingles")
 
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", words_of().alias("words"))
-    placed = texts.select("doc_id", "words", F.posexplode(shingles(F.col("words"))).alias("place", "shingle"))
+    longest = items.agg(F.max("length")).first()[0] or 0
+    placed = _placed(docs.filter("doc_id IS NOT NULL").select("doc_id", words_of().alias("all_words")), longest)
     low = F.greatest(F.lit(0), F.col("place") - F.col("length") + WIDTH)
     reach = F.col("place") - low + F.col("length")
 
@@ -158,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         [
             placed.join(F.broadcast(part), "shingle").select(
                 "doc_id", "place", low.alias("low"), "length", "known", "rare",
-                F.slice("words", low + 1, reach).alias("words"),
+                F.slice("words", low - F.col("start") + 1, reach).alias("words"),
             )
             for part in in_parts(anchors, "shingle")
         ],

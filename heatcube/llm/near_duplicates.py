@@ -38,8 +38,8 @@ SKETCH = 24
 #: probability of about one in 100,000.
 OVERLAP = 0.46
 #: Pairs whose estimated similarity falls this far below the limit are dropped.
-#: That is four standard deviations of the estimate.
-MARGIN = 0.33
+#: That is no stricter than ``OVERLAP``.
+MARGIN = 0.36
 #: Longer inverted lists are compared by tiles.
 LONG_LIST = 50
 #: Documents and shingles in a tile.

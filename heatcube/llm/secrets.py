@@ -9,6 +9,7 @@ Base32 and Base64 characters) has its own threshold.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,11 @@ def located(text: Column, pattern: str, rank: int, kind: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def random_part(text: Column, alphabet: str, bits: float) -> Column:
     """``first, last``: ends of the first and last window of ``text`` that reach ``bits``.
 
@@ -84,12 +90,9 @@ def random_part(text: Column, alphabet: str, bits: float) -> Column:
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
     most = WINDOW * (math.log2(WINDOW) - bits)
 
-    def symbol(at: Column) -> Column:
-        return F.position(F.substr(text, at, F.lit(1)), F.lit(alphabet))
-
-    def step(state: Column, at: Column) -> Column:
-        entering = symbol(at)
-        leaving = F.when(at > WINDOW, symbol(at - WINDOW)).otherwise(F.lit(0))
+    def step(symbols: Column, state: Column, at: Column) -> Column:
+        entering = F.get(symbols, at - 1)
+        leaving = F.when(at > WINDOW, F.get(symbols, at - WINDOW - 1)).otherwise(F.lit(0))
         grown, shrunk = F.get(state["counts"], entering), F.get(state["counts"], leaving)
         change = (
             F.when(entering == leaving, F.lit(0.0))
@@ -115,12 +118,16 @@ def random_part(text: Column, alphabet: str, bits: float) -> Column:
         nowhere.alias("first"),
         nowhere.alias("last"),
     )
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(text)),
-        start,
-        step,
-        lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")),
-    )
+
+    def scan(symbols: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.length(text)),
+            start,
+            lambda state, at: step(symbols, state, at),
+            lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")),
+        )
+
+    return with_value(F.transform(F.split(text, ""), lambda c: F.position(c, F.lit(alphabet))), scan)
 
 
 def _known_spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -139,13 +146,15 @@ def _random_spans(text: Column, base: Column, rank: int, kind: str, pattern: str
         return overlaps | harmless
 
     def narrowed(span: Column) -> Column:
-        part = random_part(span["match"], alphabet, bits)
-        return F.struct(
-            (span["start"] + part["first"] - WINDOW).alias("start"),
-            span["rank"].alias("rank"),
-            (span["start"] + part["last"]).alias("end"),
-            span["kind"].alias("kind"),
-            span["match"].alias("match"),
+        return with_value(
+            random_part(span["match"], alphabet, bits),
+            lambda part: F.struct(
+                (span["start"] + part["first"] - WINDOW).alias("start"),
+                span["rank"].alias("rank"),
+                (span["start"] + part["last"]).alias("end"),
+                span["kind"].alias("kind"),
+                span["match"].alias("match"),
+            ),
         )
 
     candidates = F.filter(located(text, pattern, rank, kind), lambda span: ~unsuspected(span))

@@ -149,11 +149,13 @@ class TokenFileReader:
             yield int(self.doc_ids[i]), self.document(i)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, order: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Encode whole texts and write them below ``folder``; returns the list of files.
 
-    The list has ``part, path, n_docs, n_ids, start``: the files in order of
-    ``doc_id``, and the ids in all files before each.  ``end_id`` closes every
+    The list has ``part, path, n_docs, n_ids, start``: the files in the given
+    ``order`` of the documents, and the ids in all files before each.  ``end_id`` closes every
     document.  A null text is empty.  Rows without a ``doc_id`` are left out;
     rows that repeat one are all written, next to each other.  A file that a
     failed task left behind is not in the list.
@@ -177,11 +179,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             row = {"part": [TaskContext.get().partitionId()], "path": [path], "n_docs": [len(writer.doc_ids)], "n_ids": [n_ids]}
             yield pa.RecordBatch.from_pydict(row)
 
+    places = [f"_{i}" for i in range(len(order))]
     ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-        .filter(F.col("doc_id").isNotNull())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        docs.filter(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(order)])
+        .repartitionByRange(*places)
+        .sortWithinPartitions(*places)
+        .select("doc_id", "text")
     )
     files = keep(ordered.mapInArrow(write, "part long, path string, n_docs long, n_ids long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -209,11 +213,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return spread.mapInArrow(scan, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1) -> DataFrame:
+def stored_tokens(
+    docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1, order: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Write the tokens of ``docs`` to the shared work folder and read them back."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = new_run_dir(docs.sparkSession, "tokens")
-    return read_token_files(write_token_files(docs, folder, path, end_id))
+    return read_token_files(write_token_files(docs, folder, path, end_id, order))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

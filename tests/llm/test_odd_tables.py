@@ -95,9 +95,12 @@ def test_pipeline_stages(spark, tmp_path, rows):
         f"{tmp_path}/benchmark.parquet"
     )
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.keep(stage(spark, docs, str(tmp_path)), "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        if name == "near duplicates":
+            ids = [r["doc_id"] for r in docs.collect()]
+            assert len(ids) == len(set(ids))  # one of the repeated rows is left
     # 1 and 2 are equal, and 3, 4, 5 and 7 have no letter.
     assert {r["doc_id"] for r in docs.collect()} == ({1, 6} if rows else set())
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
