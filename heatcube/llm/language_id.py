@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ FAMILY_OF = {language: family for family, members in FAMILIES.items() for langua
 BUCKETS = 1 << 14
 #: Labelled texts per language that the machines are fitted on at most.
 SAMPLE_DOCS = 300
+#: Machines fitted at the same time.
+FITS_AT_ONCE = 4
 #: Bytes of text scored at once, at least one document.
 RUN_BYTES = 2 << 20
 #: The answer for texts without letters.
@@ -141,11 +144,13 @@ def train(labelled: DataFrame) -> LanguageModel:
         machine = LinearSVC(maxIter=15, regParam=0.001).fit(pair)
         return machine.coefficients.toArray(), machine.intercept
 
-    for a, b in combinations(model.families, 2):
-        model.add((a, b), *fit(model.members(a), model.members(b)))
+    choices = {(a, b): (model.members(a), model.members(b)) for a, b in combinations(model.families, 2)}
     for family in model.families:
-        for a, b in combinations(model.members(family), 2):
-            model.add((a, b), *fit([a], [b]))
+        choices.update({(a, b): ([a], [b]) for a, b in combinations(model.members(family), 2)})
+    # Each machine is many short jobs on a small sample, so several are fitted at once.
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        for pair, fitted in zip(choices, pool.starmap(fit, choices.values())):
+            model.add(pair, *fitted)
     sample.unpersist()
     return model
 
