@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from heatcube.operators.containment import bin_zones, contains, join_points_to_zones
 
 #: Side of the finest bins, in degrees.
-BASE_BIN = 0.0025
+BASE_BIN = 0.000625
 #: Coordinates further out, in bins, share the outermost bins.
 FURTHEST = float(1 << 40)
 COARSEST = 20
@@ -58,16 +58,21 @@ def find_edges(zones: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> ZoneEd
     """Lay ``zones`` (``zone_id`` and ordered bounds) out on the bins.
 
     Each zone gets ``level`` and the numbers ``x0, x1, y0, y1`` of its outer
-    bins at that level.  Runs one small aggregation over the zones.
+    bins at that level.  Runs one or two small aggregations over the zones.
     """
     bounds = ("min_x", "min_y", "max_x", "max_y")
     numbers = {"min_x": "x0", "max_x": "x1", "min_y": "y0", "max_y": "y1"}
     base = zones.select("zone_id", *bounds, *[bin_number(F.col(c)).alias(n) for c, n in numbers.items()])
     around = "2 * (shiftright(x1, 2 * l) - shiftright(x0, 2 * l) + shiftright(y1, 2 * l) - shiftright(y0, 2 * l) + 2)"
-    finest = F.expr(f"array_min(filter(sequence(0, {COARSEST}), l -> {around} <= {EDGE_BINS_PER_ZONE}))")
-    edged = base.withColumn("level", finest).withColumns({n: F.expr(f"shiftright({n}, 2 * level)") for n in numbers.values()})
-    stats = edged.agg(F.sort_array(F.collect_set("level")).alias("levels"), F.sum(F.expr("2 * (x1 - x0 + y1 - y0 + 2)")).alias("rows")).first()
-    return ZoneEdges(edged, tuple(stats["levels"]), (stats["rows"] or 0) <= broadcast_rows)
+    # With very many zones the finest bins are left out, so that the edge bins can still be broadcast.
+    for lowest in (0, 1):
+        finest = F.expr(f"array_min(filter(sequence({lowest}, {COARSEST}), l -> {around} <= {EDGE_BINS_PER_ZONE}))")
+        edged = base.withColumn("level", finest).withColumns({n: F.expr(f"shiftright({n}, 2 * level)") for n in numbers.values()})
+        stats = edged.agg(F.sort_array(F.collect_set("level")).alias("levels"), F.sum(F.expr("2 * (x1 - x0 + y1 - y0 + 2)")).alias("rows")).first()
+        small = (stats["rows"] or 0) <= broadcast_rows
+        if small:
+            break
+    return ZoneEdges(edged, tuple(stats["levels"]), small)
 
 
 def _edge_bins(edged: DataFrame) -> DataFrame:

@@ -168,3 +168,13 @@ def test_distinct_trips_pair_only_moved_trips_with_zones(spark, monkeypatch):
     got = {r["rectangle"]: r["trips"] for r in zone_ops.zone_distinct_trips(points, zones).collect()}
     assert got == {"0,0,1,1": 102, "5,5,5,5": 1}
     assert paired == [4]
+
+
+def test_most_pickups_of_a_small_zone_are_counted_by_whole_bins(spark):
+    points = spark.range(10_000).selectExpr("-74.0 + (id % 100) * 1e-4 AS lon", "40.7 + (id div 100) * 1e-4 AS lat")
+    zone = spark.createDataFrame([(1, -74.0, 40.7, -73.99, 40.71)], "zone_id INT, min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE")
+    edges = find_edges(zone)
+    assert count_in_zones(points, edges).first()["count"] == 10_000
+    assert meet_edges(points, edges).filter("zone_id IS NOT NULL").count() < 4_000
+    # Where the finest bins are too many to be broadcast, coarser ones are used.
+    assert find_edges(zone, broadcast_rows=30).small
