@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from heatcube.sources.tables import keep
 
 BASE_BIN = 0.01
+#: For joins of many pickups: fewer zones of a bin miss a pickup in it.
+FINE_BIN = 0.0025
 LEVEL_FACTOR = 4
 MAX_LEVEL = 12
 # Level of zones too wide even for the coarsest bins (absurd coordinates): they
@@ -196,6 +198,24 @@ def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: floa
     return _meet(points, zone_bins, base_bin, "left")
 
 
+def list_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
+    """``points`` with ``zone_ids``: the ids of all zones holding each point, ascending, without repeats.
+
+    For zones that may be broadcast.  Each level is one lookup of the list of
+    zones in the point's bin, so every point stays one row.
+    """
+    inside = "transform(filter(_zones, z -> lon BETWEEN z.min_x AND z.max_x AND lat BETWEEN z.min_y AND z.max_y), z -> z.zone_id)"
+    found = points.withColumn("zone_ids", F.array().cast("array<bigint>"))
+    for lv in zone_bins.levels:
+        size = _bin_size(lv, base_bin)
+        zones = zone_bins.bins.filter((F.col("level") == lv) & F.col("zone_id").isNotNull())
+        lists = zones.groupBy(F.col("bx").alias("_bx"), F.col("by").alias("_by")).agg(F.collect_list(F.struct(*ZONE_COLUMNS)).alias("_zones"))
+        here = (_bin(F.col("lon"), size) == F.col("_bx")) & (_bin(F.col("lat"), size) == F.col("_by"))
+        ids = F.when(F.col("_zones").isNull(), F.col("zone_ids")).otherwise(F.concat("zone_ids", F.expr(inside)))
+        found = found.join(F.broadcast(lists), here, "left").withColumn("zone_ids", ids).drop("_bx", "_by", "_zones")
+    return found.withColumn("zone_ids", F.sort_array(F.array_distinct("zone_ids")))
+
+
 def points_outside_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
     """Points inside no zone: one anti-join per level, chained in one stage."""
     rest = points

@@ -178,3 +178,12 @@ def test_most_pickups_of_a_small_zone_are_counted_by_whole_bins(spark):
     assert meet_edges(points, edges).filter("zone_id IS NOT NULL").count() < 4_000
     # Where the finest bins are too many to be broadcast, coarser ones are used.
     assert find_edges(zone, broadcast_rows=30).small
+
+
+def test_zone_lists_need_no_grouping_by_trip(spark):
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 9.0, 9.0), (3, 1.0, 1.0)], "trip_id BIGINT, lon DOUBLE, lat DOUBLE")
+    zones = zones_df(spark, ["1,1,2,2", "0,0,1,1", "-1e300,-1e300,1.5,1e300", "0.5,0.5,0.5,0.5"])
+    found = zone_ops.trip_zone_ids(points, zones)
+    assert {r["trip_id"]: r["zone_ids"] for r in found.collect()} == {1: [1, 2, 3], 2: [], 3: [0, 1, 2]}
+    assert "keys=[trip_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert zone_ops.trip_zone_ids(points, zones.limit(0)).first()["zone_ids"] == []
