@@ -11,6 +11,10 @@ one bin per level in use (the levels in use are read from the zones, usually
 one or two), so each (zone, point) pair is produced exactly once: a point has
 one bin per level and a zone lives on one level only.
 
+The zones of a bin are joined as one list, text columns included.  A pair then
+costs one step along a list that lies in memory in one piece, where a row per
+zone costs a lookup for each zone and another for its text.
+
 The zone side is a dimension (rectangle files hold thousands of lines, not
 billions).  Its exploded size is counted before planning: at most
 ``broadcast_rows`` rows are broadcast, so the point side is streamed through a
@@ -43,16 +47,23 @@ ZONE_COLUMNS = ("zone_id", "min_x", "min_y", "max_x", "max_y")
 BIN = ("level", "bx", "by")
 #: Points of one bin that a task of a shuffled join gets, about.
 CROWD = 1_000_000
+#: Zones of one bin that are joined as one list, about, at most.
+LONG_LIST = 50_000
 
 
 @dataclass(frozen=True)
 class ZoneBins:
-    """Zones exploded to bins, ready to join: ``level, bx, by, zone_id, bounds``."""
+    """Zones exploded to bins, ready to join: ``level, bx, by, zone_id, bounds`` and the ``carried`` columns.
+
+    The zones of each bin make up to ``lists`` lists.
+    """
 
     bins: DataFrame
     levels: tuple[int, ...]
     broadcast: bool
     crowd: int = CROWD
+    carried: tuple[str, ...] = ()
+    lists: int = 1
 
 
 def _bin(value: Column, size: float | None) -> Column:
@@ -89,13 +100,17 @@ def bin_zones(
     max_bins_per_zone: int = 64,
     broadcast_rows: int = 2_000_000,
     crowd: int = CROWD,
+    carry: tuple[str, ...] = (),
+    long_list: int = LONG_LIST,
 ) -> ZoneBins:
     """Explode parsed zones (``zone_id, min_x, min_y, max_x, max_y``) to bins.
 
+    The columns named in ``carry`` go along and come out of the inner join.
     Runs one small aggregation over the zones to learn the levels in use and
     the exploded row count, which decides broadcast versus shuffle.
     """
-    leveled = zones.select(*ZONE_COLUMNS).withColumn("level", _finest_level(base_bin, max_bins_per_zone))
+    columns = (*ZONE_COLUMNS, *carry)
+    leveled = zones.select(*columns).withColumn("level", _finest_level(base_bin, max_bins_per_zone))
 
     size = F.lit(base_bin) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("level"))
     binned = F.col("level") != UNBINNED
@@ -118,10 +133,10 @@ def bin_zones(
         F.explode(F.sequence("bx0", "bx1")).alias("bx"),
         "by0",
         "by1",
-        *ZONE_COLUMNS,
-    ).select("level", "bx", F.explode(F.sequence("by0", "by1")).alias("by"), *ZONE_COLUMNS)
+        *columns,
+    ).select("level", "bx", F.explode(F.sequence("by0", "by1")).alias("by"), *columns)
     small = rows <= broadcast_rows
-    return ZoneBins(F.broadcast(bins) if small else bins, levels, small, crowd)
+    return ZoneBins(F.broadcast(bins) if small else bins, levels, small, crowd, carry, rows // long_list + 1)
 
 
 def on_level(level: int, base_bin: float) -> Column:
@@ -160,13 +175,12 @@ def split_crowds(probe: DataFrame, zone_bins: ZoneBins) -> tuple[DataFrame, Data
     return cut.withColumn("part", F.pmod(F.xxhash64("_row"), parts)).drop("_row", "parts"), copied.drop("parts")
 
 
-def _meet(points: DataFrame, zone_bins: ZoneBins, base_bin: float, how: str) -> DataFrame:
-    keep_columns = [F.col(f"p.{c}") for c in points.columns]
-    probe, bins, test = _point_bins(points, zone_bins.levels, base_bin), zone_bins.bins, contains()
-    if not zone_bins.broadcast:
-        probe, bins = split_crowds(probe, zone_bins)
-        test &= F.col("p.part") == F.col("z.part")
-    return probe.alias("p").join(bins.alias("z"), test, how).select(*keep_columns, F.col("z.zone_id"))
+def _sides(points: DataFrame, zone_bins: ZoneBins, base_bin: float) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Points and zone bins, and the columns in which they must agree."""
+    probe = _point_bins(points, zone_bins.levels, base_bin)
+    if zone_bins.broadcast:
+        return probe, zone_bins.bins, [*BIN]
+    return *split_crowds(probe, zone_bins), [*BIN, "part"]
 
 
 def contains(points_alias: str = "p", zones_alias: str = "z") -> Column:
@@ -184,9 +198,18 @@ def join_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float
     """Every (point, zone) pair with the point inside the zone, edges included.
 
     ``points`` needs ``lon, lat``; its other columns are kept.  Adds
-    ``zone_id``.  Duplicates on either side each give their own pairs.
+    ``zone_id`` and the columns that the bins carry.  Duplicates on either side
+    each give their own pairs.
     """
-    return _meet(points, zone_bins, base_bin, "inner")
+    probe, bins, place = _sides(points, zone_bins, base_bin)
+    zone = F.struct(*ZONE_COLUMNS, *zone_bins.carried)
+    share = F.pmod(F.xxhash64("zone_id"), F.lit(zone_bins.lists)).alias("_share")
+    lists = bins.groupBy(*place, share).agg(F.collect_list(zone).alias("_zones")).drop("_share")
+    met = probe.join(F.broadcast(lists) if zone_bins.broadcast else lists, place)
+    pairs = met.select(*points.columns, F.explode("_zones").alias("_zone"))
+    inside = F.col("lon").between(F.col("_zone.min_x"), F.col("_zone.max_x"))
+    inside &= F.col("lat").between(F.col("_zone.min_y"), F.col("_zone.max_y"))
+    return pairs.filter(inside).select(*points.columns, *[f"_zone.{c}" for c in ("zone_id", *zone_bins.carried)])
 
 
 def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
@@ -195,7 +218,10 @@ def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: floa
     With several levels a point can appear once per level without a match;
     callers aggregate per point and ignore the nulls.
     """
-    return _meet(points, zone_bins, base_bin, "left")
+    probe, bins, _ = _sides(points, zone_bins, base_bin)
+    test = contains() if zone_bins.broadcast else contains() & (F.col("p.part") == F.col("z.part"))
+    met = probe.alias("p").join(bins.alias("z"), test, "left")
+    return met.select(*[F.col(f"p.{c}") for c in points.columns], "z.zone_id")
 
 
 def list_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:

@@ -33,13 +33,9 @@ def hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_point_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (zone line, trips row) pair with the point inside the zone."""
-    zones = typed_zones(spark, tables_dir)
-    bins = bin_zones(zones)
+    bins = bin_zones(typed_zones(spark, tables_dir), carry=("rectangle",))
     pairs = join_points_to_zones(pickup_points(spark, tables_dir, ("trip_id",)), bins)
-    texts = zones.select("zone_id", "rectangle")
-    # The zone lines passed the same size check as their bins when those are broadcast.
-    texts = F.broadcast(texts) if bins.broadcast else texts
-    return pairs.join(texts, "zone_id").select("zone_id", "rectangle", "trip_id", "lon", "lat")
+    return pairs.select("zone_id", "rectangle", "trip_id", "lon", "lat")
 
 
 def points_in_rectangle(

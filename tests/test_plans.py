@@ -45,6 +45,11 @@ def test_feed_is_read_once_without_pair_loops(spark, small_dir, name, monkeypatc
         assert node not in plan
 
 
+def test_pairs_need_no_second_join_for_the_text(spark, small_dir):
+    plan = executed_plan(zones.zone_point_pairs(spark, small_dir))
+    assert len(re.findall(r"(?:Hash|Merge)Join ", plan)) == 1
+
+
 def test_repeat_report_shuffles_only_repeated_trips(spark, small_dir):
     plan = executed_plan(feed.trip_repeats(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan

@@ -154,6 +154,17 @@ def test_crowded_bins_are_cut_into_parts(spark):
     assert {r["zone_id"]: r["count"] for r in pairs} == {1: 20_000, 2: inside}
 
 
+def test_pairs_carry_zone_columns_however_long_the_lists(spark):
+    texts = ["0,0,1,1", "1,1,0,0", "0,0,1,1", "0.5,0.5,0.5,0.5", "0,0,0.4,0.4", "-9,-9,9,9", "5,5,6,6"]
+    zones, points = zones_df(spark, texts), points_df(spark, ["(0.5,0.5)", "(0.5,0.5)", "(0.4,0)", "(5,6)", "(7,7)"])
+    found = brute_force(points.select("trip_id", "lon", "lat").collect(), zones.drop("rectangle").collect())
+    for kwargs in ({}, {"long_list": 2}, {"broadcast_rows": 0}, {"broadcast_rows": 0, "long_list": 2, "crowd": 1}):
+        pairs = join_points_to_zones(points, bin_zones(zones, carry=("rectangle",), **kwargs))
+        assert pairs.columns == ["trip_id", "lon", "lat", "zone_id", "rectangle"]
+        got = sorted((r["trip_id"], r["zone_id"], r["rectangle"]) for r in pairs.collect())
+        assert got == [(trip, zone, texts[zone]) for trip, zone in found], kwargs
+
+
 def test_distinct_trips_pair_only_moved_trips_with_zones(spark, monkeypatch):
     paired = []
 
