shareable_trips: share the copies between both trips of a pair

Symptom: The join of close trips shuffled over nine rows for each trip, far more than it read.
Evidence: With 2.1 million trip rows (0.09 GB), 15.7 of 17.6 million joined rows were copies of one side, which looked in every block of time, start and end on its own; the join read 524 of 655 MB shuffled.
Fix: The earlier trip now looks around its time and start, the later one around its end, so the copies of both add up instead of multiplying. Block numbers that follow from a trip's own values are no longer shuffled.
Effect: at 1 GB of input CPU 989 -> 735 s, shuffle 7.86 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7070 -> 4571 s, shuffle 47.41 -> 28.57 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 7.06 GB, longest task 244 -> 64 s, peak JVM execution memory of a task 721 -> 436 MB; with hot keys, at 1 GB of input CPU 864 -> 728 s, shuffle 7.86 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -46,8 +46,9 @@ def trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Sides of the blocks in which trips meet: seconds, and squares on each axis.
-BLOCK_SECONDS, BLOCK_SQUARES = 1800, 4
-PLACES = ("from_x", "from_y", "to_x", "to_y")
+BLOCK_SECONDS, BLOCK_SQUARES = 900, 4
+STARTS, ENDS = ("from_x", "from_y"), ("to_x", "to_y")
+PLACES = (*STARTS, *ENDS)
 
 
 def shareable_pairs(trips: DataFrame, within_seconds: int = 600) -> DataFrame:
@@ -55,27 +56,39 @@ def shareable_pairs(trips: DataFrame, within_seconds: int = 600) -> DataFrame:
 
     ``trips`` has one row per ``trip_id`` with its start in seconds ``at`` and
     the squares of both ends.  Squares are close when they are the same or
-    touch.  Time and places are cut into blocks.  A trip is looked for in its
-    own block and looks in every block that its surroundings reach, about
-    eight on average, so that each close pair meets in exactly one.
+    touch.  Time and places are cut into blocks, and a pair meets in exactly
+    one.  The earlier trip goes to every block that its surroundings reach in
+    time and around its start, the later one to those around its end.  That
+    makes about six rows per trip, where one trip that looks everywhere alone
+    makes more.  Blocks that a trip does not choose follow from its own values
+    and are not shuffled.
     """
-    sizes = {"at": (BLOCK_SECONDS, within_seconds)} | dict.fromkeys(PLACES, (BLOCK_SQUARES, 1))
 
     def block(value: Column, size: int) -> Column:
         return F.floor(value / size)
 
+    def reaching(df: DataFrame, c: str, size: int, back: int, ahead: int) -> DataFrame:
+        blocks = F.sequence(block(F.col(c) - back, size), block(F.col(c) + ahead, size))
+        return df.withColumn(f"{c}_block", F.explode(blocks))
+
     compact = trips.select("trip_id", F.col("at").cast("long").alias("at"), *PLACES)
-    there = compact.withColumns({f"{c}_block": block(F.col(c), size) for c, (size, _) in sizes.items()})
-    looking = compact
-    for c, (size, reach) in sizes.items():
-        blocks = F.sequence(block(F.col(c) - reach, size), block(F.col(c) + reach, size))
-        looking = looking.withColumn(f"{c}_block", F.explode(blocks))
-    a, b = looking.alias("a"), there.alias("b")
-    close = F.col("a.trip_id") < F.col("b.trip_id")
-    for c, (_, reach) in sizes.items():
-        close &= (F.col(f"a.{c}_block") == F.col(f"b.{c}_block")) & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= reach)
-    gap = F.abs(F.col("a.at") - F.col("b.at")).alias("gap_seconds")
-    return a.join(b, close).select(F.col("a.trip_id").alias("trip_a"), F.col("b.trip_id").alias("trip_b"), gap)
+    earlier, later = reaching(compact, "at", BLOCK_SECONDS, 0, within_seconds), compact
+    for c in STARTS:
+        earlier = reaching(earlier, c, BLOCK_SQUARES, 1, 1)
+    for c in ENDS:
+        later = reaching(later, c, BLOCK_SQUARES, 1, 1)
+    a, b = earlier.alias("a"), later.alias("b")
+
+    gap = F.col("b.at") - F.col("a.at")
+    # Of two trips that start in the same second, the one with the smaller id counts as the earlier.
+    in_order = (F.col("a.trip_id") != F.col("b.trip_id")) & ((gap > 0) | (F.col("a.trip_id") < F.col("b.trip_id")))
+    close = in_order & gap.between(0, within_seconds) & (F.col("a.at_block") == block(F.col("b.at"), BLOCK_SECONDS))
+    for c in PLACES:
+        chosen, own = ("a", "b") if c in STARTS else ("b", "a")
+        close &= F.col(f"{chosen}.{c}_block") == block(F.col(f"{own}.{c}"), BLOCK_SQUARES)
+        close &= F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= 1
+    ids = F.col("a.trip_id"), F.col("b.trip_id")
+    return a.join(b, close).select(F.least(*ids).alias("trip_a"), F.greatest(*ids).alias("trip_b"), gap.alias("gap_seconds"))
 
 
 def shareable_trips(spark: SparkSession, tables_dir: str, within_seconds: int = 600) -> DataFrame:
