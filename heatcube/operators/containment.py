trip_zones: test a trip only against zones on whose edge it may lie

Symptom: Looking up the zones of each trip used far more CPU than reading and writing the rows.
Evidence: With 2.1 million trip rows and 20,000 zones (0.09 GB), 107 of 120 CPU seconds went into the last stage. Stack samples showed about a third of it in testing each zone of the trip's bin and a seventh in sorting the ids value by value.
Fix: Zones that fill a bin are listed by id and taken without a test, and more bins per zone leave fewer zones to test. The lists are typed as free of nulls, so Spark sorts them as plain numbers.
Effect: at 1 GB of input CPU 1339 -> 907 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 95 -> 60 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 7326 -> 4684 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 119 -> 73 s, peak JVM execution memory of a task 371 -> 338 MB; with hot keys, at 1 GB of input CPU 1348 -> 956 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 100 -> 64 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -32,6 +32,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatcube.sources.tables import keep
 
@@ -224,21 +225,35 @@ def match_points_to_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: floa
     return met.select(*[F.col(f"p.{c}") for c in points.columns], "z.zone_id")
 
 
+def _fills_bin(size: float | None) -> Column:
+    """True when a zone holds all of its bin ``bx, by``: bins between a zone's outer ones lie inside it."""
+    if size is None:
+        return F.lit(False)
+    inner = [(F.col(b) > _bin(F.col(lo), size)) & (F.col(b) < _bin(F.col(hi), size)) for b, lo, hi in (("bx", "min_x", "max_x"), ("by", "min_y", "max_y"))]
+    return inner[0] & inner[1]
+
+
 def list_zones(points: DataFrame, zone_bins: ZoneBins, base_bin: float = BASE_BIN) -> DataFrame:
     """``points`` with ``zone_ids``: the ids of all zones holding each point, ascending, without repeats.
 
-    For zones that may be broadcast.  Each level is one lookup of the list of
-    zones in the point's bin, so every point stays one row.
+    For zones that may be broadcast.  Each level is one lookup of the zones in
+    the point's bin, so every point stays one row.  Zones that fill the bin are
+    listed by id alone and taken as they are; only the others are tested.
     """
-    inside = "transform(filter(_zones, z -> lon BETWEEN z.min_x AND z.max_x AND lat BETWEEN z.min_y AND z.max_y), z -> z.zone_id)"
-    found = points.withColumn("zone_ids", F.array().cast("array<bigint>"))
+    inside = "transform(filter(_edges, z -> lon BETWEEN z.min_x AND z.max_x AND lat BETWEEN z.min_y AND z.max_y), z -> z.zone_id)"
+    found = points.withColumn("zone_ids", F.array().cast(T.ArrayType(T.LongType(), containsNull=False)))
     for lv in zone_bins.levels:
         size = _bin_size(lv, base_bin)
         zones = zone_bins.bins.filter((F.col("level") == lv) & F.col("zone_id").isNotNull())
-        lists = zones.groupBy(F.col("bx").alias("_bx"), F.col("by").alias("_by")).agg(F.collect_list(F.struct(*ZONE_COLUMNS)).alias("_zones"))
+        # No id is null here; saying so in the type lets Spark sort the lists as plain numbers.
+        typed = zones.withColumns({"zone_id": F.coalesce("zone_id", F.lit(0)), "_fills": _fills_bin(size)})
+        lists = typed.groupBy(F.col("bx").alias("_bx"), F.col("by").alias("_by")).agg(
+            F.collect_list(F.when(F.col("_fills"), F.col("zone_id"))).alias("_whole"),
+            F.collect_list(F.when(~F.col("_fills"), F.struct(*ZONE_COLUMNS))).alias("_edges"),
+        )
         here = (_bin(F.col("lon"), size) == F.col("_bx")) & (_bin(F.col("lat"), size) == F.col("_by"))
-        ids = F.when(F.col("_zones").isNull(), F.col("zone_ids")).otherwise(F.concat("zone_ids", F.expr(inside)))
-        found = found.join(F.broadcast(lists), here, "left").withColumn("zone_ids", ids).drop("_bx", "_by", "_zones")
+        ids = F.when(F.col("_edges").isNull(), F.col("zone_ids")).otherwise(F.concat("zone_ids", "_whole", F.expr(inside)))
+        found = found.join(F.broadcast(lists), here, "left").withColumn("zone_ids", ids).drop("_bx", "_by", "_whole", "_edges")
     return found.withColumn("zone_ids", F.sort_array(F.array_distinct("zone_ids")))
 
 

@@ -200,6 +200,26 @@ def test_zone_lists_need_no_grouping_by_trip(spark):
     assert zone_ops.trip_zone_ids(points, zones.limit(0)).first()["zone_ids"] == []
 
 
+def test_zone_lists_hold_every_zone_once_in_order(spark):
+    # Corners on and beside bin borders, zones of all sizes, a repeated id and one that is missing.
+    rng = random.Random(4)
+    sides = [(rng.randrange(80), rng.randrange(80), 2 ** rng.randrange(8), 2 ** rng.randrange(8)) for _ in range(120)]
+    zones = [(i % 100, x * 0.00125, y * 0.00125, (x + w) * 0.00125, (y + h) * 0.00125) for i, (x, y, w, h) in enumerate(sides)]
+    zones += [(None, 0.0, 0.0, 1.0, 1.0), (500, -1e300, -1e300, 1e300, 1e300)]
+    points = [(i, rng.randrange(160) * 0.00125, rng.randrange(160) * 0.00125) for i in range(300)] + [(300, 7.0, 7.0), (301, None, None)]
+    found = zone_ops.trip_zone_ids(
+        spark.createDataFrame(points, "trip_id BIGINT, lon DOUBLE, lat DOUBLE"),
+        spark.createDataFrame(zones, "zone_id BIGINT, min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE"),
+    )
+    expected = {
+        trip: sorted({z for z, x0, y0, x1, y1 in zones if z is not None and lon is not None and x0 <= lon <= x1 and y0 <= lat <= y1})
+        for trip, lon, lat in points
+    }
+    assert {r["trip_id"]: r["zone_ids"] for r in found.collect()} == expected
+    # Lists that may hold nulls are sorted value by value.
+    assert not found.schema["zone_ids"].dataType.containsNull
+
+
 def test_distinct_points_are_counted_without_a_sketch_per_zone(spark):
     points = spark.range(60_000).selectExpr("-74.0 + (id % 200) * 1e-4 AS lon", "40.7 + (id % 20000 div 200) * 1e-4 AS lat")
     found = zone_ops.approx_distinct_points(points, zones_df(spark, ["-75,40,-73,41", "-73,41,-75,40", "-75,40,-73,41"]))
